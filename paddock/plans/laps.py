@@ -235,9 +235,9 @@ SELECT l.raceId AS race_id, l.driverId AS driver_id, min(l.lap) AS lap, b.best_m
 FROM lap_times l JOIN best b ON b.raceId = l.raceId AND l.milliseconds = b.best_ms
 GROUP BY ALL"""
 
-# Exact ranks ceil(0.5 n) and ceil(0.9 n); the sketch is exact at this accuracy for races
-# with fewer than QUANTILE_ACCURACY lap rows.
-APPROX_LAP_TIME_QUANTILES_SQL = """
+# Exact ranks ceil(0.5 n) and ceil(0.9 n), which the sketch must come within 1% of
+# (of the lap count n) for every race.
+EXACT_LAP_TIME_QUANTILES_SQL = """
 WITH o AS (
   SELECT raceId, milliseconds,
          row_number() OVER (PARTITION BY raceId ORDER BY milliseconds) AS rn,
