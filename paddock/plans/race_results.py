@@ -95,11 +95,11 @@ def race_results(t: RaceTables, at: _dt.datetime | None = None) -> DataFrame:
     """Inner-join results to races (with circuits), drivers and teams.
 
     Results whose race, circuit, driver or team is unknown drop out, NULL
-    ids never match, and repeated results stay repeated. The fact table is
-    never broadcast; each dimension is broadcast only when Spark knows it is
-    small (file statistics, then measured sizes under adaptive execution),
-    otherwise the join sort-merges and hot ids (the catch-all driver) are
-    split across tasks by adaptive skew handling.
+    ids never match, and repeated results stay repeated. No strategy is
+    forced: a side is broadcast only when Spark knows it is small (file
+    statistics at planning, measured sizes under adaptive execution),
+    otherwise the join sort-merges and hot ids (the catch-all driver holds a
+    tenth of all entries) are split across tasks by adaptive skew handling.
     """
     fact = t.results.select(
         "race_id",

@@ -19,16 +19,29 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.parquet(path, mode="overwrite")
 
 
-def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+# Rows per output file; a partition folder with more rows gets several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], tasks: int | None = None) -> None:
     """Replace a partitioned dataset, one folder per key value.
 
     The overwrite is static: partitions absent from ``df`` are deleted too.
-    Rows are rebalanced on the keys first so that each partition folder is
-    written by one task (a few for a skewed key, which adaptive execution
-    splits) instead of every task writing a small file into every folder.
+    Rows are hash-partitioned on the keys into ``tasks`` write tasks (the
+    session's shuffle partition count by default) and sorted by key, so each
+    folder is written by exactly one task as one stream of files, and the
+    cost of opening one file per folder is spread over all tasks. (A
+    ``rebalance`` would size partitions by bytes and, for many small
+    folders, funnel them all through one task.)
     """
     keys = list(keys)
-    df.hint("rebalance", *keys).write.parquet(path, mode="overwrite", partitionBy=keys)
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartition(n, *keys)
+        .sortWithinPartitions(*keys)
+        .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .parquet(path, mode="overwrite", partitionBy=keys)
+    )
 
 
 def write_new(df: DataFrame, path: str) -> None:
