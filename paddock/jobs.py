@@ -26,8 +26,8 @@ from paddock.sources.readers import scan_table
 from paddock.sources.sinks import write_overwrite
 from paddock.zones import Zones, new_run_root
 
-# Default parameters of the parameterised reports. The race report's default
-# is the example race of the original notebooks; seasons default to 2020.
+# Default parameters of the parameterised reports: the 2020 season, and the
+# 2020 Abu Dhabi Grand Prix for the single-race report.
 REPORT_YEAR = 2020
 REPORT_RACE_NAME = "Abu Dhabi Grand Prix"
 REPORT_ROUND = 3
