@@ -3,14 +3,15 @@
 ``ingest(spark, spec, zones)`` reads one raw input with its declared schema,
 shapes it with the spec's ``prepare`` step, writes it to the processed zone
 (replacing any earlier copy) and returns the table read back. Each load is
-one scan and a narrow projection; the only shuffle is the rebalance that
-sizes the files of a partitioned table.
+one scan and a narrow projection; the only shuffle is the hash exchange that
+groups the rows of each partition folder into one write task.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import datasets as D
@@ -56,9 +57,18 @@ def ingest(
     data_source: str = "",
     at: _dt.datetime | None = None,
     source_path: str | None = None,
+    missing_ok: bool = False,
 ) -> DataFrame:
-    """Load one raw input into its processed table and return the table as stored."""
-    raw = read_raw(spark, spec, source_path or zones.raw_path(spec.source))
+    """Load one raw input into its processed table and return the table as stored.
+
+    With ``missing_ok`` an absent input loads as an empty table instead of failing.
+    """
+    try:
+        raw = read_raw(spark, spec, source_path or zones.raw_path(spec.source))
+    except AnalysisException as exc:
+        if not (missing_ok and exc.getCondition() == "PATH_NOT_FOUND"):
+            raise
+        raw = spark.createDataFrame([], spec.schema)
     shaped = spec.prepare(raw, data_source, at)
     write_table(shaped, zones.processed_path(spec.table), spec.partition_by)
     return read_processed(spark, zones, spec.table)
@@ -114,7 +124,8 @@ def full_load_circuits(
     """Replace processed circuits with the snapshot ``<raw>/<file_date>/circuits_fl.csv``.
 
     The date is validated before anything is read, so a bad date writes
-    nothing. The table keeps no history and does not store the date.
+    nothing. A valid date with no delivered snapshot gives an empty table.
+    The table keeps no history and does not store the date.
     """
     path = R.snapshot_path(zones.raw, file_date, D.CIRCUIT_SNAPSHOT_FILE)
-    return ingest(spark, D.CIRCUITS, zones, data_source, at, source_path=path)
+    return ingest(spark, D.CIRCUITS, zones, data_source, at, source_path=path, missing_ok=True)

@@ -169,6 +169,12 @@ def test_full_load_replaces_with_one_snapshot(spark, zones):
     assert rows == {1: "Alpha Ring, North", 2: "Beta Park II"}
 
 
+def test_full_load_of_an_undelivered_date_is_empty(spark, zones):
+    I.ingest_circuits(spark, zones)
+    df = I.full_load_circuits(spark, zones, "2026-01-01")
+    assert df.count() == 0 and df.columns[0] == "circuit_id"
+
+
 def test_full_load_rejects_bad_date_before_writing(spark, zones):
     I.ingest_circuits(spark, zones)
     with pytest.raises(ValueError):
