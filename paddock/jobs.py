@@ -263,6 +263,14 @@ def pole_positions_by_season(spark, folder):
     return L.pole_positions_by_season(_raw(spark, folder, "qualifying"), _raw(spark, folder, "races"))
 
 
+def lap_position_changes(spark, folder):
+    return L.lap_position_changes(_raw(spark, folder, "lap_times"))
+
+
+def pit_stop_durations(spark, folder):
+    return L.pit_stop_durations(_raw(spark, folder, "pit_stops"))
+
+
 def qualifying_report(spark: SparkSession, folder: str, race_id: int | None = None) -> DataFrame:
     """One race's qualifying sheet; with no race id, the race with the most qualifying rows."""
     q = _raw(spark, folder, "qualifying")

@@ -203,6 +203,61 @@ def qualifying_report(qualifying: DataFrame, race_id: int | DataFrame) -> DataFr
     ).orderBy(F.col("position").asc_nulls_last())
 
 
+def lap_position_changes(lap_times: DataFrame) -> DataFrame:
+    """Per race and driver id: running order after the first and the last recorded lap.
+
+    One aggregate per (race, driver) keeps the smallest (lap, position) pair
+    and the largest (lap, -position) pair, so when several cars share an id
+    (driver 0) the best position on that lap counts. ``places_gained`` is the
+    first position minus the last (positive when the driver moved forward).
+    """
+    per = (
+        _per_race_driver(lap_times)
+        .where(F.col("position").isNotNull())
+        .groupBy("race_id", "driver_id")
+        .agg(
+            F.count(F.lit(1)).alias("laps"),
+            F.min(F.struct("lap", "position")).alias("_first"),
+            F.max(F.struct(F.col("lap"), (-F.col("position")).alias("neg"))).alias("_last"),
+        )
+    )
+    return per.select(
+        "race_id",
+        "driver_id",
+        "laps",
+        F.col("_first.lap").alias("first_lap"),
+        F.col("_first.position").alias("first_position"),
+        F.col("_last.lap").alias("last_lap"),
+        (-F.col("_last.neg")).alias("last_position"),
+        (F.col("_first.position") + F.col("_last.neg")).alias("places_gained"),
+    )
+
+
+def duration_ms(text: str = "duration"):
+    """Pit-stop duration text ('s.SSS' or 'm:ss.SSS') as whole milliseconds; NULL if malformed."""
+    t = F.col(text)
+    m = F.regexp_extract(t, r"^(?:(\d+):)?(\d+(?:\.\d{1,3})?)$", 1)
+    sec = F.regexp_extract(t, r"^(?:(\d+):)?(\d+(?:\.\d{1,3})?)$", 2)
+    minutes = F.when(m == "", F.lit(0)).otherwise(m.try_cast("int"))
+    millis = F.round(sec.try_cast("decimal(12,3)") * 1000).cast("int")
+    return F.when(sec == "", F.lit(None).cast("int")).otherwise(minutes * 60000 + millis)
+
+
+def pit_stop_durations(pit_stops: DataFrame) -> DataFrame:
+    """Every pit stop with its duration text parsed to milliseconds, and whether that
+    agrees with the recorded milliseconds (NULL when either side is unknown)."""
+    parsed = pit_stops.select(
+        F.col("raceId").alias("race_id"),
+        F.col("driverId").alias("driver_id"),
+        "stop",
+        "lap",
+        "duration",
+        "milliseconds",
+        duration_ms("duration").alias("duration_ms"),
+    )
+    return parsed.withColumn("agrees", F.col("duration_ms") == F.col("milliseconds"))
+
+
 def busiest_race(qualifying: DataFrame) -> DataFrame:
     """The race id with the most qualifying rows (ties: the smallest id), as a one-row table."""
     counts = qualifying.where(F.col("raceId").isNotNull()).groupBy("raceId").agg(F.count(F.lit(1)).alias("_n"))
@@ -275,3 +330,29 @@ SELECT qualifyId AS qualify_id, driverId AS driver_id, constructorId AS construc
 FROM qualifying
 WHERE raceId = (SELECT raceId FROM qualifying WHERE raceId IS NOT NULL
                 GROUP BY raceId ORDER BY count(*) DESC, raceId LIMIT 1)"""
+
+LAP_POSITION_CHANGES_SQL = """
+WITH l AS (SELECT raceId, driverId, lap, position FROM lap_times WHERE position IS NOT NULL),
+b AS (SELECT raceId, driverId, count(*) AS laps, min(lap) AS first_lap, max(lap) AS last_lap FROM l GROUP BY ALL),
+f AS (SELECT l.raceId, l.driverId, min(l.position) AS p FROM l JOIN b USING (raceId, driverId)
+      WHERE l.lap = b.first_lap GROUP BY ALL),
+t AS (SELECT l.raceId, l.driverId, min(l.position) AS p FROM l JOIN b USING (raceId, driverId)
+      WHERE l.lap = b.last_lap GROUP BY ALL)
+SELECT b.raceId AS race_id, b.driverId AS driver_id, b.laps, b.first_lap, f.p AS first_position,
+       b.last_lap, t.p AS last_position, f.p - t.p AS places_gained
+FROM b JOIN f USING (raceId, driverId) JOIN t USING (raceId, driverId)"""
+
+PIT_STOP_DURATIONS_SQL = """
+WITH p AS (
+  SELECT raceId, driverId, stop, lap, duration, milliseconds,
+         regexp_extract(duration, '^(?:(\\d+):)?(\\d+(?:\\.\\d{1,3})?)$', 1) AS m,
+         regexp_extract(duration, '^(?:(\\d+):)?(\\d+(?:\\.\\d{1,3})?)$', 2) AS s
+  FROM pit_stops)
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, duration, milliseconds,
+       CASE WHEN s = '' THEN NULL
+            ELSE CAST(CASE WHEN m = '' THEN 0 ELSE CAST(m AS INTEGER) END * 60000
+                      + round(CAST(s AS DECIMAL(12,3)) * 1000) AS INTEGER) END AS duration_ms,
+       (CASE WHEN s = '' THEN NULL
+             ELSE CAST(CASE WHEN m = '' THEN 0 ELSE CAST(m AS INTEGER) END * 60000
+                       + round(CAST(s AS DECIMAL(12,3)) * 1000) AS INTEGER) END) = milliseconds AS agrees
+FROM p"""

@@ -55,6 +55,8 @@ CASES = {
     "qualifying_vs_finish": L.QUALIFYING_VS_FINISH_SQL,
     "pole_positions_by_season": L.POLE_POSITIONS_BY_SEASON_SQL,
     "qualifying_report": L.QUALIFYING_REPORT_SQL,
+    "lap_position_changes": L.LAP_POSITION_CHANGES_SQL,
+    "pit_stop_durations": L.PIT_STOP_DURATIONS_SQL,
 }
 
 
