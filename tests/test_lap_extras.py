@@ -16,7 +16,9 @@ def test_first_and_last_running_order(spark):
         (1, 0, 1, 2), (1, 0, 1, 9), (1, 0, 2, 4),   # two unregistered cars share id 0
         (1, 7, 1, None), (1, 7, 2, 1),              # NULL position rows are skipped
     ]
-    df = spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, position INT")
+    df = spark.createDataFrame(
+        [r + (90000,) for r in rows], "raceId BIGINT, driverId BIGINT, lap INT, position INT, milliseconds INT"
+    )
     got = {(r.race_id, r.driver_id): (r.laps, r.first_lap, r.first_position, r.last_lap, r.last_position, r.places_gained)
            for r in L.lap_position_changes(df).collect()}
     assert got == {
