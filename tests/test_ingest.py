@@ -214,3 +214,20 @@ def test_audit_counts_partitions_files_and_null_keys(spark, zones):
     assert rows[("qualifying", None)].null_key_count == 1
     assert rows[("races", "2020")].row_count == 3
     assert all(r.file_count >= 1 for r in rows.values())
+
+
+def test_file_splits_do_not_change_the_loaded_rows(spark, tmp_path):
+    header = "raceId,driverId,lap,position,time,milliseconds\n"
+    # Invented lap rows, delivered once as one file and once as three.
+    rows = [f"{r},{d},{lap},{(d + lap) % 5 + 1},1:2{lap}.000,{60000 + lap}\n" for r in (1, 2) for d in (0, 3, 4) for lap in (1, 2, 3)]
+    one = write_raw_zone(str(tmp_path / "one"))
+    many = write_raw_zone(str(tmp_path / "many"))
+    for z in (one, many):
+        for name in os.listdir(z.raw_path("lap_times")):
+            os.remove(os.path.join(z.raw_path("lap_times"), name))
+    _put(f"{one.raw_path('lap_times')}/all.csv", header + "".join(rows))
+    for i in range(3):
+        _put(f"{many.raw_path('lap_times')}/part{i}.csv", header + "".join(rows[i::3]))
+    a = sorted(map(tuple, I.ingest_lap_times(spark, one).drop("ingestion_date").collect()))
+    b = sorted(map(tuple, I.ingest_lap_times(spark, many).drop("ingestion_date").collect()))
+    assert a == b and len(a) == len(rows)

@@ -67,3 +67,8 @@ def test_season_filter_prunes_processed_partitions(spark, tmp_path):
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(race_year" in text and "(race_year#" in text
     assert df.count() == 3
+
+
+def test_top_three_stops_are_trimmed_before_the_shuffle(spark, folder):
+    text = plan_text(J.fastest_pit_stops(spark, folder))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -114,3 +114,13 @@ def test_create_only_refuses_an_existing_target(spark, folder, scratch):
     with pytest.raises(Exception, match="(?i)already exists"):
         J.create_only_standings(spark, folder, target)
     assert spark.read.parquet(target).count() == n
+
+
+def test_driver_and_team_totals_agree_per_season(spark, folder):
+    from pyspark.sql import functions as F
+
+    drivers = {r.race_year: r.p for r in J.driver_standings(spark, folder).groupBy("race_year").agg(F.sum("total_points").alias("p")).collect()}
+    teams = {r.race_year: r.p for r in J.constructor_standings(spark, folder).groupBy("race_year").agg(F.sum("total_points").alias("p")).collect()}
+    assert drivers.keys() == teams.keys()
+    for year in drivers:
+        assert (drivers[year] or 0.0) == pytest.approx(teams[year] or 0.0)
