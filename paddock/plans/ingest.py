@@ -50,7 +50,7 @@ def read_processed(spark: SparkSession, zones: Zones, table: str) -> DataFrame:
     return R.scan_parquet(spark, zones.processed_path(spec.table), spec.stored_schema)
 
 
-def ingest(
+def load(
     spark: SparkSession,
     spec: D.DatasetSpec,
     zones: Zones,
@@ -58,8 +58,8 @@ def ingest(
     at: _dt.datetime | None = None,
     source_path: str | None = None,
     missing_ok: bool = False,
-) -> DataFrame:
-    """Load one raw input into its processed table and return the table as stored.
+) -> int:
+    """Load one raw input into its processed table; return the number of rows written.
 
     With ``missing_ok`` an absent input loads as an empty table instead of failing.
     """
@@ -70,7 +70,20 @@ def ingest(
             raise
         raw = spark.createDataFrame([], spec.schema)
     shaped = spec.prepare(raw, data_source, at)
-    write_table(shaped, zones.processed_path(spec.table), spec.partition_by)
+    return write_table(shaped, zones.processed_path(spec.table), spec.partition_by)
+
+
+def ingest(
+    spark: SparkSession,
+    spec: D.DatasetSpec,
+    zones: Zones,
+    data_source: str = "",
+    at: _dt.datetime | None = None,
+    source_path: str | None = None,
+    missing_ok: bool = False,
+) -> DataFrame:
+    """Load one raw input into its processed table and return the table as stored."""
+    load(spark, spec, zones, data_source, at, source_path, missing_ok)
     return read_processed(spark, zones, spec.table)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_overwrite(df: DataFrame, path: str) -> None:
@@ -49,8 +50,14 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.parquet(path, mode="errorifexists")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), create_only: bool = False) -> None:
-    """Write with the mode a job asks for: create-only, partitioned or plain overwrite."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), create_only: bool = False) -> int:
+    """Write with the mode a job asks for (create-only, partitioned or plain overwrite).
+
+    Returns the number of rows written, counted by the write itself through
+    an ``Observation`` - no second pass over the stored files.
+    """
+    seen = Observation()
+    df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if create_only:
         if partition_by:
             df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
@@ -60,3 +67,4 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), crea
         write_partitioned(df, path, partition_by)
     else:
         write_overwrite(df, path)
+    return int(seen.get["rows"])
