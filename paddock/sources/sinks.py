@@ -24,10 +24,9 @@ def write_overwrite(df: DataFrame, path: str) -> None:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], tasks: int | None = None) -> None:
-    """Replace a partitioned dataset, one folder per key value.
+def partition_layout(df: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Rows arranged for a write partitioned by ``keys``.
 
-    The overwrite is static: partitions absent from ``df`` are deleted too.
     Rows are hash-partitioned on the keys into ``tasks`` write tasks (the
     session's shuffle partition count by default) and sorted by key, so each
     folder is written by exactly one task as one stream of files, and the
@@ -37,12 +36,20 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], tasks: int
     """
     keys = list(keys)
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartition(n, *keys)
-        .sortWithinPartitions(*keys)
-        .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .parquet(path, mode="overwrite", partitionBy=keys)
-    )
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+
+
+def _write_partitioned_layout(df: DataFrame, path: str, keys: Sequence[str], mode: str) -> None:
+    df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path, mode=mode, partitionBy=list(keys))
+
+
+def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], tasks: int | None = None) -> None:
+    """Replace a partitioned dataset, one folder per key value.
+
+    The overwrite is static: partitions absent from ``df`` are deleted too.
+    See ``partition_layout`` for how rows are spread over the write tasks.
+    """
+    _write_partitioned_layout(partition_layout(df, keys, tasks), path, keys, "overwrite")
 
 
 def write_new(df: DataFrame, path: str) -> None:
@@ -56,15 +63,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), crea
     Returns the number of rows written, counted by the write itself through
     an ``Observation`` - no second pass over the stored files.
     """
+    if partition_by:
+        df = partition_layout(df, partition_by)
+    # Observed in the final (write) stage, whose task results Spark applies once
+    # per partition even when tasks are retried.
     seen = Observation()
     df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    if create_only:
-        if partition_by:
-            df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-        else:
-            write_new(df, path)
-    elif partition_by:
-        write_partitioned(df, path, partition_by)
+    mode = "errorifexists" if create_only else "overwrite"
+    if partition_by:
+        _write_partitioned_layout(df, path, partition_by, mode)
     else:
-        write_overwrite(df, path)
+        df.write.parquet(path, mode=mode)
     return int(seen.get["rows"])
