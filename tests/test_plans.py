@@ -72,3 +72,15 @@ def test_season_filter_prunes_processed_partitions(spark, tmp_path):
 def test_top_three_stops_are_trimmed_before_the_shuffle(spark, folder):
     text = plan_text(J.fastest_pit_stops(spark, folder))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_race_filter_prunes_result_partitions_at_run_time(spark, tmp_path):
+    from paddock.plans import datasets as D
+
+    zones = write_raw_zone(str(tmp_path / "lake"))
+    for spec in (D.CIRCUITS, D.RACES, D.DRIVERS, D.CONSTRUCTORS, D.RESULTS):
+        I.load(spark, spec, zones)
+    rr = race_results(RaceTables.from_processed(spark, zones))
+    df = RP.race_report(rr, 2020, "Alpha Grand Prix")
+    assert df.count() == 3
+    assert "dynamicpruning" in plan_text(df)
