@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time
+from paddock.operators.relational import join_inner, join_star
 from paddock.plans import datasets as D
 from paddock.plans.ingest import read_processed
 from paddock.sources.readers import scan_table
@@ -86,9 +87,7 @@ def races_with_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
         F.col("races_timestamp").alias("race_date"),
         "circuit_id",
     )
-    return race.join(circ, "circuit_id", "inner").select(
-        "race_id", "race_year", "race_name", "race_date", "circuit_location"
-    )
+    return join_inner(race, circ, "circuit_id", ["race_id", "race_year", "race_name", "race_date", "circuit_location"])
 
 
 def race_results(t: RaceTables, at: _dt.datetime | None = None) -> DataFrame:
@@ -118,10 +117,8 @@ def race_results(t: RaceTables, at: _dt.datetime | None = None) -> DataFrame:
         F.col("nationality").alias("driver_nationality"),
     )
     team = t.constructors.select("constructor_id", F.col("name").alias("team"))
-    joined = (
-        fact.join(races_with_circuits(t.races, t.circuits), "race_id", "inner")
-        .join(drv, "driver_id", "inner")
-        .join(team, "constructor_id", "inner")
+    joined = join_star(
+        fact, [(races_with_circuits(t.races, t.circuits), "race_id"), (drv, "driver_id"), (team, "constructor_id")]
     )
     return joined.select(*RACE_RESULTS_COLUMNS, load_time(at).alias("created_date"))
 

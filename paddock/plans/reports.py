@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import competition_rank
+from paddock.operators.relational import filter_all, sort_desc
 from paddock.operators.relational import top_rows as _top_rows
 from paddock.plans.race_results import RACE_RESULTS_COLUMNS, RACE_RESULTS_SQL
 
@@ -20,9 +21,8 @@ _NO_CREATED = RACE_RESULTS_COLUMNS  # race_results columns without created_date
 
 def race_report(rr: DataFrame, year: int, race_name: str) -> DataFrame:
     """All rows of one named race in one season, highest points first (NULL last)."""
-    return rr.where((F.col("race_year") == F.lit(year)) & (F.col("race_name") == F.lit(race_name))).orderBy(
-        F.col("points").desc_nulls_last()
-    )
+    rows = filter_all(rr, [F.col("race_year") == F.lit(year), F.col("race_name") == F.lit(race_name)])
+    return sort_desc(rows, "points")
 
 
 def top_rows(rr: DataFrame, n: int = 20) -> DataFrame:

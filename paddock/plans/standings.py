@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import competition_rank
-from paddock.operators.relational import points_and_wins
+from paddock.operators.relational import filter_equals, points_and_wins
 from paddock.plans.race_results import RACE_RESULTS_SQL, RaceTables, race_results
 from paddock.sources.sinks import write_overwrite, write_table
 from paddock.zones import Zones
@@ -25,7 +25,7 @@ POINTS_THEN_WINS = [("total_points", "desc"), ("win", "desc")]
 
 def season_totals(rr: DataFrame, keys: list[str], year: int | None = None) -> DataFrame:
     """Points and wins per group, optionally for one season (the filter reaches the scan)."""
-    src = rr if year is None else rr.where(F.col("race_year") == F.lit(year))
+    src = rr if year is None else filter_equals(rr, F.col("race_year") == F.lit(year))
     return points_and_wins(src, keys)
 
 
