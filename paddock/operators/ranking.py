@@ -39,12 +39,18 @@ def _ordering(order_by: Sequence[tuple[str, str]]) -> list[Column]:
 
 
 def _value_bucket(name: str, direction: str) -> Column:
-    """A bucket number that never decreases along the sort order; NULL sorts last."""
+    """A bucket number that never decreases along the sort order.
+
+    NULL sorts after every value; NaN, which Spark orders above every number,
+    comes first when descending and just before NULL when ascending.
+    """
     v = F.col(name).cast("double")
-    mag = F.floor(F.log2(F.abs(v) + F.lit(1.0)) * F.lit(_BUCKETS_PER_OCTAVE))
+    mag = F.floor(F.log2(F.abs(v) + F.lit(1.0)) * F.lit(_BUCKETS_PER_OCTAVE)).cast("double")
     signed = F.signum(v) * mag
-    ordered = -signed if direction == "desc" else signed
-    return F.coalesce(ordered, F.lit(float("inf"))).cast("double")
+    desc = direction == "desc"
+    ordered = -signed if desc else signed
+    nan_bucket = F.lit(-1.0e308 if desc else 1.0e308)
+    return F.when(v.isNull(), F.lit(float("inf"))).when(F.isnan(v), nan_bucket).otherwise(ordered)
 
 
 def competition_rank(

@@ -1,5 +1,6 @@
 """competition_rank against a brute-force rank, with ties, NULLs and a hot score."""
 
+import math
 import random
 
 from hypothesis import given, settings
@@ -19,8 +20,12 @@ SCHEMA = StructType(
 
 
 def _key(pts, win):
-    # Sort key: points descending with NULL last, then wins descending.
-    return (pts is None, -(pts or 0.0), -win)
+    # Sort key: points descending with NULL last (NaN above every number), then wins descending.
+    if pts is None:
+        return (2, 0.0, -win)
+    if math.isnan(pts):
+        return (0, 0.0, -win)
+    return (1, -pts, -win)
 
 
 def brute_rank(rows, partitioned):
@@ -34,7 +39,7 @@ def brute_rank(rows, partitioned):
 rows_strategy = st.lists(
     st.tuples(
         st.sampled_from(["a", "b", None]),
-        st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, 2.5, 10.0, 1e6, -3.0])),
+        st.one_of(st.none(), st.sampled_from([0.0, -0.0, 0.5, 1.0, 2.5, 10.0, 1e6, -3.0, float("nan"), float("inf")])),
         st.integers(0, 3),
     ),
     min_size=1,
@@ -79,7 +84,8 @@ def brute_rank_fast(rows):
 
 
 def test_ascending_rank_puts_null_last(spark):
-    data = [("r", 1, 3.0, 0), ("r", 2, None, 0), ("r", 3, 1.0, 0), ("r", 4, 1.0, 0)]
+    data = [("r", 1, 3.0, 0), ("r", 2, None, 0), ("r", 3, 1.0, 0), ("r", 4, 1.0, 0), ("r", 5, float("nan"), 0)]
     df = spark.createDataFrame(data, SCHEMA)
-    got = {r.id: r.rank for r in competition_rank(df, ["grp"], [("pts", "asc")]).collect()}
-    assert got == {3: 1, 4: 1, 1: 3, 2: 4}
+    for partition in (["grp"], []):
+        got = {r.id: r.rank for r in competition_rank(df, partition, [("pts", "asc")]).collect()}
+        assert got == {3: 1, 4: 1, 1: 3, 5: 4, 2: 5}
