@@ -124,3 +124,9 @@ def test_driver_and_team_totals_agree_per_season(spark, folder):
     assert drivers.keys() == teams.keys()
     for year in drivers:
         assert (drivers[year] or 0.0) == pytest.approx(teams[year] or 0.0)
+
+
+def test_wide_table_equals_reference_sql(spark, folder, con):
+    from paddock.plans.race_results import RACE_RESULTS_SQL
+
+    assert_same(J.build_race_results(spark, folder).drop("created_date"), con, RACE_RESULTS_SQL)
