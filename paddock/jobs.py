@@ -153,6 +153,10 @@ def constructor_champions(spark, folder):
     return ST.constructor_champions(_rr(spark, folder))
 
 
+def constructor_points_share(spark, folder):
+    return ST.constructor_points_share(_rr(spark, folder))
+
+
 def nationality_standings(spark, folder):
     return ST.nationality_standings(_rr(spark, folder))
 

@@ -76,6 +76,19 @@ def constructor_champions(rr: DataFrame) -> DataFrame:
     return constructor_standings(rr).where(F.col("rank") == 1)
 
 
+def constructor_points_share(rr: DataFrame) -> DataFrame:
+    """Per season and team: points, the season's points over all teams, and the team's share.
+
+    Season totals are one row per season, joined back null-safely; the share
+    is NULL when the season scored no points (or only NULL points).
+    """
+    teams = season_totals(rr, TEAM_KEYS)
+    seasons = teams.groupBy(F.col("race_year").alias("_season")).agg(F.sum("total_points").alias("season_points"))
+    joined = teams.join(seasons, F.col("race_year").eqNullSafe(F.col("_season")), "inner")
+    share = F.when(F.col("season_points") != 0, F.col("total_points") / F.col("season_points"))
+    return joined.select("race_year", "team", "total_points", "season_points", share.alias("points_share"))
+
+
 def standings_after_round(t: RaceTables, year: int, round_: int) -> DataFrame:
     """Driver standings of one season counting only races up to ``round_``.
 
@@ -231,3 +244,11 @@ FROM totals"""
 
 DRIVER_CAREER_TOTALS_SQL = _career_sql("driver_name, driver_nationality")
 CONSTRUCTOR_CAREER_TOTALS_SQL = _career_sql("team")
+
+CONSTRUCTOR_POINTS_SHARE_SQL = (
+    TEAM_TOTALS_SQL
+    + """, seasons AS (SELECT race_year, sum(total_points) AS season_points FROM totals GROUP BY race_year)
+SELECT t.race_year, t.team, t.total_points, s.season_points,
+       CASE WHEN s.season_points <> 0 THEN t.total_points / s.season_points END AS points_share
+FROM totals t JOIN seasons s ON t.race_year IS NOT DISTINCT FROM s.race_year"""
+)

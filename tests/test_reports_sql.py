@@ -40,6 +40,7 @@ CASES = {
     "driver_champions": ST.DRIVER_CHAMPIONS_SQL,
     "constructor_champions": ST.CONSTRUCTOR_CHAMPIONS_SQL,
     "nationality_standings": ST.NATIONALITY_STANDINGS_SQL,
+    "constructor_points_share": ST.CONSTRUCTOR_POINTS_SHARE_SQL,
     "driver_career_totals": ST.DRIVER_CAREER_TOTALS_SQL,
     "constructor_career_totals": ST.CONSTRUCTOR_CAREER_TOTALS_SQL,
     "race_winners": RP.RACE_WINNERS_SQL,
