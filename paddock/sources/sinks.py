@@ -1,10 +1,11 @@
 """Writers for the processed and presentation zones.
 
 All writes go through Spark's file committer: task output is staged under a
-hidden ``_temporary`` folder and only moved into place when the job commits,
-so readers never see files of a failed or stopped attempt, and an overwrite
-replaces the whole dataset (a rerun adds no rows and leaves no stale
-partition).
+hidden ``_temporary`` folder and moved into place when the job commits, so
+readers never see the files of failed or retried tasks. An overwrite first
+removes the old dataset and then writes the whole new one, so a rerun adds
+no rows and leaves no stale partition; a run stopped part-way leaves the
+table incomplete until the next run replaces it.
 """
 
 from __future__ import annotations
