@@ -49,7 +49,7 @@ def test_json_names_are_case_sensitive_and_bad_values_are_null(spark, tmp_path):
     lines = [
         json.dumps({"a": 1, "B": "upper", "c": 1.5}),
         json.dumps({"a": "text", "b": "ok", "c": "2.5"}),
-        "{broken",
+        "{broken",  # a deliberately truncated record, made up for the test
     ]
     f = _write(tmp_path / "x.json", "\n".join(lines) + "\n")
     rows = [tuple(r) for r in R.scan_json(spark, f, SMALL).collect()]
