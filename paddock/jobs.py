@@ -200,6 +200,10 @@ def driver_standings_by_id(spark, folder):
     return RP.driver_standings_by_id(_raw(spark, folder, "results"), _raw(spark, folder, "races"))
 
 
+def winner_ages(spark, folder):
+    return RP.winner_ages(_raw(spark, folder, "results"), _raw(spark, folder, "races"), _raw(spark, folder, "drivers"))
+
+
 # --- data quality -------------------------------------------------------------
 
 

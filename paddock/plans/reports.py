@@ -186,6 +186,21 @@ def season_points_by_id(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def winner_ages(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each race win with the winner's age in days on race day, ranked youngest first per season.
+
+    Only results rows in first position are joined, so the joins see about one
+    row per race; drivers without a date of birth are left out.
+    """
+    wins = results.where(F.col("position") == 1).select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+    cal = races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("_day"))
+    born = drivers.where(F.col("dob").isNotNull()).select(F.col("driverId").alias("driver_id"), F.col("dob").alias("_dob"))
+    aged = wins.join(cal, "race_id", "inner").join(born, "driver_id", "inner").select(
+        "race_year", "race_id", "driver_id", F.datediff("_day", "_dob").alias("age_days")
+    )
+    return competition_rank(aged, ["race_year"], [("age_days", "asc")], name="youngest_rank")
+
+
 # Reference SQL (DuckDB over the raw tables).
 _RR = f"WITH race_results AS ({RACE_RESULTS_SQL})\n"
 
@@ -299,3 +314,11 @@ SEASON_POINTS_BY_ID_SQL = """
 SELECT ra.year AS race_year, r.driverId AS driver_id, sum(r.points) AS total_points,
        count(*) FILTER (WHERE r.position = 1) AS win
 FROM results r JOIN races ra ON ra.raceId = r.raceId GROUP BY ALL"""
+
+WINNER_AGES_SQL = """
+WITH w AS (
+  SELECT ra.year AS race_year, r.raceId AS race_id, r.driverId AS driver_id,
+         CAST(date_diff('day', d.dob, ra.date) AS INTEGER) AS age_days
+  FROM results r JOIN races ra ON ra.raceId = r.raceId JOIN drivers d ON d.driverId = r.driverId
+  WHERE r.position = 1 AND d.dob IS NOT NULL)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY age_days) AS INT) AS youngest_rank FROM w"""

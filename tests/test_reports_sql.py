@@ -36,6 +36,7 @@ CASES = {
     "results_by_status": RP.RESULTS_BY_STATUS_SQL,
     "circuit_winners": RP.CIRCUIT_WINNERS_SQL,
     "driver_standings_by_id": RP.DRIVER_STANDINGS_BY_ID_SQL,
+    "winner_ages": RP.WINNER_AGES_SQL,
     "season_top_drivers": J.SEASON_TOP_DRIVERS_SQL,
     "driver_champions": ST.DRIVER_CHAMPIONS_SQL,
     "constructor_champions": ST.CONSTRUCTOR_CHAMPIONS_SQL,
