@@ -25,64 +25,32 @@ def write_overwrite(df: DataFrame, path: str) -> None:
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-# Rows of one partition value that one write task takes before the value is
-# split over several tasks.
-HOT_KEY_ROWS = 1_000_000
-
-
-def partition_layout(
-    df: DataFrame, keys: Sequence[str], tasks: int | None = None, hot_key_rows: int | None = HOT_KEY_ROWS
-) -> DataFrame:
-    """Rows arranged for a write partitioned by ``keys``.
-
-    Rows are hash-partitioned on the keys into ``tasks`` write tasks (the
-    session's shuffle partition count by default) and sorted by key, so each
-    folder is written by one task as one stream of files, and the cost of
-    opening one file per folder is spread over all tasks. (A ``rebalance``
-    would size partitions by bytes and, for many small folders, funnel them
-    all through one task.)
-
-    A key value with more than ``hot_key_rows`` rows is spread over
-    ``ceil(rows / hot_key_rows)`` tasks by a hash of the whole row, so one
-    hot value never lands in a single task. Hot values are found with a
-    partial count over the key columns; at most ``total rows / hot_key_rows``
-    of them exist, which bounds the broadcast lookup.
+def partition_layout(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows arranged for a write partitioned by ``keys``: one shuffle, sized at run time.
+
+    ``rebalance`` hash-partitions on the keys, so an ordinary folder is
+    written by one task as one file; adaptive execution then sizes the
+    partitions from the measured shuffle (merging small ones up to
+    ``spark.sql.adaptive.coalescePartitions.minPartitionSize`` and splitting
+    any partition, such as one hot key value, that is larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over several tasks).
+    Sorting by key lets each task stream its folders one after the other.
     """
     keys = list(keys)
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not hot_key_rows:
-        return df.repartition(n, *keys).sortWithinPartitions(*keys)
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], "_rows")
-    )
-    match = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
-    cond = match[0]
-    for m in match[1:]:
-        cond = cond & m
-    spread = F.ceil(F.col("_rows") / F.lit(hot_key_rows))
-    salt = F.when(F.col("_rows").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*df.columns), spread))
-    salted = df.join(F.broadcast(hot), cond, "left").withColumn("_salt", salt)
-    return (
-        salted.repartition(n, *keys, "_salt")
-        .sortWithinPartitions(*keys)
-        .drop("_salt", "_rows", *[f"_h{i}" for i in range(len(keys))])
-    )
+    return df.hint("rebalance", *keys).sortWithinPartitions(*keys)
 
 
 def _write_partitioned_layout(df: DataFrame, path: str, keys: Sequence[str], mode: str) -> None:
     df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path, mode=mode, partitionBy=list(keys))
 
 
-def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], tasks: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace a partitioned dataset, one folder per key value.
 
     The overwrite is static: partitions absent from ``df`` are deleted too.
     See ``partition_layout`` for how rows are spread over the write tasks.
     """
-    _write_partitioned_layout(partition_layout(df, keys, tasks), path, keys, "overwrite")
+    _write_partitioned_layout(partition_layout(df, keys), path, keys, "overwrite")
 
 
 def write_new(df: DataFrame, path: str) -> None:

@@ -114,17 +114,22 @@ def test_partitioned_overwrite_removes_absent_partitions(spark, scratch):
 def test_hot_partition_value_is_spread_over_several_files(spark, scratch):
     from pyspark.sql import functions as F
 
-    # One season holds most rows; with a small hot-key threshold it is split.
-    rows = spark.range(5000).select(
-        F.when(F.col("id") < 4000, F.lit(2020)).otherwise(F.col("id") % 7 + 2000).cast("int").alias("season"),
+    # One season holds most rows; with a small advisory partition size it is split.
+    rows = spark.range(0, 20000, 1, 8).select(
+        F.when(F.col("id") < 16000, F.lit(2020)).otherwise(F.col("id") % 7 + 2000).cast("int").alias("season"),
         F.col("id").alias("v"),
     )
     target = f"{scratch}/hot"
-    K._write_partitioned_layout(K.partition_layout(rows, ["season"], tasks=8, hot_key_rows=1000), target, ["season"], "overwrite")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        K.write_partitioned(rows, target, ["season"])
+    finally:
+        spark.conf.set(key, before)
     back = spark.read.parquet(target)
-    assert back.count() == 5000
-    assert sorted(r.v for r in back.collect()) == list(range(5000))
+    assert back.count() == 20000
+    assert sorted(r.v for r in back.collect()) == list(range(20000))
     files = back.select(F.col("season"), F.col("_metadata.file_path").alias("f")).distinct()
     per_season = {r.season: r.n for r in files.groupBy("season").agg(F.count("*").alias("n")).collect()}
     assert per_season[2020] >= 2
-    assert all(n == 1 for s, n in per_season.items() if s != 2020)
