@@ -3,8 +3,8 @@
 ``ingest(spark, spec, zones)`` reads one raw input with its declared schema,
 shapes it with the spec's ``prepare`` step, writes it to the processed zone
 (replacing any earlier copy) and returns the table read back. Each load is
-one scan and a narrow projection; the only shuffle is the hash exchange that
-groups the rows of each partition folder into one write task.
+one scan and a narrow projection; the only shuffle is the rebalance on the
+partition key of a partitioned table, which sizes its write tasks.
 """
 
 from __future__ import annotations
