@@ -84,27 +84,33 @@ def create_only_standings(spark: SparkSession, folder: str, target: str | None =
 
 
 def race_report(spark: SparkSession, folder: str, year: int = REPORT_YEAR, race_name: str = REPORT_RACE_NAME) -> DataFrame:
+    """All rows of one named race in one season, highest points first (NULL last)."""
     return RP.race_report(_rr(spark, folder), year, race_name)
 
 
 def driver_season_totals(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """One season's driver totals, without rank."""
     return ST.driver_season_totals(_rr(spark, folder), year)
 
 
 def constructor_season_totals(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """One season's team totals, without rank."""
     return ST.constructor_season_totals(_rr(spark, folder), year)
 
 
 def races_with_circuits(spark: SparkSession, folder: str) -> DataFrame:
+    """Races whose circuit is in the current circuit file, with the circuit's location."""
     t = _tables(spark, folder)
     return _races_with_circuits(t.races, t.circuits)
 
 
 def top_rows(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The first ``n`` rows by points (NULL last), then every column ascending (NULL first)."""
     return RP.top_rows(_rr(spark, folder), n)
 
 
 def standings_after_round(spark: SparkSession, folder: str, year: int = REPORT_YEAR, round_: int = REPORT_ROUND) -> DataFrame:
+    """Driver standings of one season counting only races up to ``round_``."""
     return ST.standings_after_round(_tables(spark, folder), year, round_)
 
 
@@ -122,62 +128,77 @@ def team_season_report(spark: SparkSession, folder: str, year: int = REPORT_YEAR
 
 
 def pole_to_win(spark, folder):
+    """Per season: wins, and wins from the first grid slot."""
     return RP.pole_to_win(_rr(spark, folder))
 
 
 def entries_per_team_season(spark, folder):
+    """Per season and team: entries and distinct non-NULL driver names."""
     return RP.entries_per_team_season(_rr(spark, folder))
 
 
 def driver_team_changes(spark, folder):
+    """Drivers (name, nationality) who drove for two or more teams in a season (NULL team counts)."""
     return RP.driver_team_changes(_rr(spark, folder))
 
 
 def grid_position_points(spark, folder):
+    """Per season and grid slot (0 and NULL included): entries, points and wins."""
     return RP.grid_position_points(_rr(spark, folder))
 
 
 def circuit_winners(spark, folder):
+    """All-time wins per circuit location and driver name, ranked within each location."""
     return RP.circuit_winners(_rr(spark, folder))
 
 
 def season_top_drivers(spark, folder, k: int = TOP_K):
+    """Driver standings rows ranked ``k`` or better; ties at the cut are all kept."""
     return ST.season_top_drivers(_rr(spark, folder), k)
 
 
 def driver_champions(spark, folder):
+    """Driver standings rows ranked first (several when fully tied)."""
     return ST.driver_champions(_rr(spark, folder))
 
 
 def constructor_champions(spark, folder):
+    """Constructor standings rows ranked first."""
     return ST.constructor_champions(_rr(spark, folder))
 
 
 def constructor_points_share(spark, folder):
+    """Per season and team: points, the season's points over all teams, and the team's share."""
     return ST.constructor_points_share(_rr(spark, folder))
 
 
 def nationality_standings(spark, folder):
+    """Per season and driver nationality: points, wins and rank."""
     return ST.nationality_standings(_rr(spark, folder))
 
 
 def driver_career_totals(spark, folder):
+    """All-time points, wins, entries and seasons per driver name and nationality, ranked."""
     return ST.driver_career_totals(_rr(spark, folder))
 
 
 def constructor_career_totals(spark, folder):
+    """All-time points, wins, entries and seasons per team name, ranked."""
     return ST.constructor_career_totals(_rr(spark, folder))
 
 
 def race_winners(spark, folder):
+    """Every row in first position (repeats stay repeated)."""
     return RP.race_winners(_rr(spark, folder))
 
 
 def podium_counts(spark, folder):
+    """Per season, driver name, nationality and team: podium finishes and entries."""
     return RP.podium_counts(_rr(spark, folder))
 
 
 def retirements_by_team(spark, folder):
+    """Per season and team: entries and non-finishes (NULL position)."""
     return RP.retirements_by_team(_rr(spark, folder))
 
 
@@ -185,22 +206,27 @@ def retirements_by_team(spark, folder):
 
 
 def race_points_summary(spark, folder):
+    """Per race on the calendar: entries, finishers and points awarded."""
     return RP.race_points_summary(_raw(spark, folder, "results"), _raw(spark, folder, "races"))
 
 
 def fastest_lap_leaders(spark, folder):
+    """Per season and driver id: results rows with the fastest lap (rank 1)."""
     return RP.fastest_lap_leaders(_raw(spark, folder, "results"), _raw(spark, folder, "races"))
 
 
 def results_by_status(spark, folder):
+    """Per season and status code (text as stored): entries."""
     return RP.results_by_status(_raw(spark, folder, "results"), _raw(spark, folder, "races"))
 
 
 def driver_standings_by_id(spark, folder):
+    """Season standings per driver id: namesakes stay apart and team changes merge."""
     return RP.driver_standings_by_id(_raw(spark, folder, "results"), _raw(spark, folder, "races"))
 
 
 def winner_ages(spark, folder):
+    """Each race win with the winner's age in days on race day, ranked youngest first per season."""
     return RP.winner_ages(_raw(spark, folder, "results"), _raw(spark, folder, "races"), _raw(spark, folder, "drivers"))
 
 
@@ -208,19 +234,23 @@ def winner_ages(spark, folder):
 
 
 def orphan_results(spark, folder):
+    """Results rows the wide join drops, with the first failing reference."""
     return Q.orphan_results(_tables(spark, folder))
 
 
 def duplicate_results(spark, folder):
+    """Result ids occurring more than once: number of copies and of distinct versions."""
     return Q.duplicate_results(_raw(spark, folder, "results"))
 
 
 def required_key_nulls(spark, folder):
+    """Rows whose declared required key is NULL, per raw table and key column."""
     names = dict.fromkeys(t for t, _ in Q.REQUIRED_KEYS)
     return Q.required_key_nulls({n: _raw(spark, folder, n) for n in names})
 
 
 def snapshot_changes(spark, folder):
+    """Circuits each dated snapshot adds, removes or changes against the one before it."""
     return Q.snapshot_changes(_raw(spark, folder, "circuit_snapshots"))
 
 
@@ -228,54 +258,67 @@ def snapshot_changes(spark, folder):
 
 
 def approx_lap_time_quantiles(spark, folder):
+    """Per race: lap count and approximate median and 90th percentile of lap milliseconds."""
     return L.approx_lap_time_quantiles(_raw(spark, folder, "lap_times"))
 
 
 def approx_distinct_drivers_by_season(spark, folder):
+    """Per season: approximate number of distinct driver ids with lap rows."""
     return L.approx_distinct_drivers_by_season(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
 
 
 def fastest_lap_per_race(spark, folder):
+    """Each race's fastest lap time and every driver id who set it, with the first lap they did."""
     return L.fastest_lap_per_race(_raw(spark, folder, "lap_times"))
 
 
 def laps_led(spark, folder):
+    """Per race and driver id: laps completed in first position (repeats count)."""
     return L.laps_led(_raw(spark, folder, "lap_times"))
 
 
 def laps_led_by_season(spark, folder):
+    """Per season and driver id: laps led, ranked within the season (ties share a rank)."""
     return L.laps_led_by_season(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
 
 
 def laps_completed_by_season(spark, folder):
+    """Per season and driver id: lap rows and distinct races with lap rows."""
     return L.laps_completed_by_season(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
 
 
 def lap_time_summary(spark, folder):
+    """Per race and driver id: laps, best, total and mean lap milliseconds."""
     return L.lap_time_summary(_raw(spark, folder, "lap_times"))
 
 
 def pit_stop_summary(spark, folder):
+    """Per race and driver id (NULL race its own group): stops and total pit-lane milliseconds."""
     return L.pit_stop_summary(_raw(spark, folder, "pit_stops"))
 
 
 def fastest_pit_stops(spark, folder):
+    """The ``k`` quickest stops of each race, ties at the cut included."""
     return L.fastest_pit_stops(_raw(spark, folder, "pit_stops"))
 
 
 def qualifying_vs_finish(spark, folder):
+    """Each qualifying row paired with the results rows of the same race and driver id."""
     return L.qualifying_vs_finish(_raw(spark, folder, "qualifying"), _raw(spark, folder, "results"))
 
 
 def pole_positions_by_season(spark, folder):
+    """Per season and driver id: qualifying first places."""
     return L.pole_positions_by_season(_raw(spark, folder, "qualifying"), _raw(spark, folder, "races"))
 
 
 def lap_position_changes(spark, folder):
+    """Per race and driver id: running order after the first and the last recorded lap."""
     return L.lap_position_changes(_raw(spark, folder, "lap_times"))
 
 
 def pit_stop_durations(spark, folder):
+    """Every pit stop with its duration text parsed to milliseconds, and whether that"""
     return L.pit_stop_durations(_raw(spark, folder, "pit_stops"))
 
 

@@ -114,10 +114,12 @@ def career_totals(rr: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def driver_career_totals(rr: DataFrame) -> DataFrame:
+    """All-time points, wins, entries and seasons per driver name and nationality, ranked."""
     return career_totals(rr, ["driver_name", "driver_nationality"])
 
 
 def constructor_career_totals(rr: DataFrame) -> DataFrame:
+    """All-time points, wins, entries and seasons per team name, ranked."""
     return career_totals(rr, ["team"])
 
 
