@@ -132,3 +132,27 @@ def test_wide_table_equals_reference_sql(spark, folder, con):
     from paddock.plans.race_results import RACE_RESULTS_SQL
 
     assert_same(J.build_race_results(spark, folder).drop("created_date"), con, RACE_RESULTS_SQL)
+
+
+def test_top_rows_come_in_the_total_order(spark, folder, con):
+    from sqlcheck import norm
+
+    got = [tuple(norm(x) for x in r) for r in J.top_rows(spark, folder).collect()]
+    expected = [tuple(norm(x) for x in r) for r in con.execute(J.TOP_ROWS_SQL).fetchall()]
+    assert got == expected
+
+
+def test_qualifying_sheet_is_in_grid_order(spark, folder):
+    positions = [r.position for r in J.qualifying_report(spark, folder).collect()]
+    known = [p for p in positions if p is not None]
+    assert known == sorted(known) and positions[len(known):] == [None] * (len(positions) - len(known))
+
+
+def test_team_season_report_order(spark, folder):
+    rows = [(r.race_date, r.points) for r in J.team_season_report(spark, folder).collect()]
+
+    def key(row):
+        date, points = row
+        return (date is None, date or 0, points is None, -(points or 0.0))
+
+    assert rows == sorted(rows, key=key)
