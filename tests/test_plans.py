@@ -84,3 +84,26 @@ def test_race_filter_prunes_result_partitions_at_run_time(spark, tmp_path):
     df = RP.race_report(rr, 2020, "Alpha Grand Prix")
     assert df.count() == 3
     assert "dynamicpruning" in plan_text(df)
+
+
+def _count(text, needle):
+    return sum(1 for line in text.split("\n") if needle in line)
+
+
+def test_load_plans_scan_once_and_shuffle_at_most_once(spark, tmp_path):
+    from paddock.plans import datasets as D
+    from paddock.sources.sinks import partition_layout
+
+    zones = write_raw_zone(str(tmp_path / "lake"))
+    laps = D.LAP_TIMES.prepare(I.read_raw(spark, D.LAP_TIMES, zones.raw_path("lap_times")))
+    text = plan_text(laps)
+    assert _count(text, "FileScan csv") == 1 and "Exchange" not in text
+    results = D.RESULTS.prepare(I.read_raw(spark, D.RESULTS, zones.raw_path("results.json")))
+    text = plan_text(partition_layout(results, ["race_id"]))
+    assert _count(text, "FileScan json") == 1 and _count(text, "Exchange") == 1
+
+
+def test_wide_table_does_not_shuffle_the_fact_when_dimensions_broadcast(spark, folder):
+    text = plan_text(race_results(RaceTables.from_raw_tables(spark, folder)))
+    assert _count(text, "BroadcastHashJoin") == 4
+    assert "hashpartitioning" not in text
