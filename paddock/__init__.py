@@ -14,6 +14,9 @@ Subpackages:
 * ``operators`` - generic relational steps (filters, joins, aggregates, ranks)
 * ``plans``     - the ingestion jobs, the wide table and every report
 * ``streaming`` - continuous ingestion and running totals
+* ``jobs``      - ready-to-run reports over a folder of raw Parquet tables
+
+``python -m paddock`` runs the load and refresh jobs from the command line.
 """
 
 from paddock.zones import Zones
