@@ -23,7 +23,6 @@ from paddock.plans.race_results import build_race_results as _build
 from paddock.plans.race_results import race_results as _race_results
 from paddock.plans.race_results import races_with_circuits as _races_with_circuits
 from paddock.sources.readers import scan_table
-from paddock.sources.sinks import write_overwrite
 from paddock.zones import Zones, new_run_root
 
 # Default parameters of the parameterised reports: the 2020 season, and the
@@ -51,12 +50,6 @@ def _zones(spark: SparkSession, label: str) -> Zones:
     return Zones.under(new_run_root(spark, label))
 
 
-def _stored(spark: SparkSession, df: DataFrame, zones: Zones, name: str) -> DataFrame:
-    path = zones.presentation_path(name)
-    write_overwrite(df, path)
-    return spark.read.parquet(path)
-
-
 # --- wide table and standings -------------------------------------------------
 
 
@@ -67,14 +60,16 @@ def build_race_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Write driver standings (every season) to a presentation zone and return them."""
-    return _stored(spark, ST.driver_standings(_rr(spark, folder)), _zones(spark, "standings"), "driver_standings")
+    path = _zones(spark, "standings").presentation_path("driver_standings")
+    ST.write_ranked_standings(spark, _rr(spark, folder), ST.DRIVER_KEYS, path)
+    return spark.read.parquet(path)
 
 
 def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Write constructor standings (every season) to a presentation zone and return them."""
-    return _stored(
-        spark, ST.constructor_standings(_rr(spark, folder)), _zones(spark, "standings"), "constructor_standings"
-    )
+    path = _zones(spark, "standings").presentation_path("constructor_standings")
+    ST.write_ranked_standings(spark, _rr(spark, folder), ST.TEAM_KEYS, path)
+    return spark.read.parquet(path)
 
 
 def create_only_standings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -58,12 +58,18 @@ def competition_rank(
     partition_by: Sequence[str],
     order_by: Sequence[tuple[str, str]],
     name: str = "rank",
+    broadcast_scores_up_to: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the same partition ordered strictly before.
 
     ``order_by`` is a list of ``(column, "asc" | "desc")``; NULLs sort after
     every value in both directions. Rows with equal scores share a rank and
     leave a gap after them.
+
+    With ``broadcast_scores_up_to`` the score table is counted first (one
+    action, cheap when ``df`` is a stored table) and broadcast to the join
+    back if it has at most that many rows, so ``df`` is not shuffled again;
+    a larger score table is sort-merge joined instead.
     """
     partition_by = list(partition_by)
     score_cols = [c for c, _ in order_by]
@@ -101,6 +107,8 @@ def competition_rank(
 
     renamed = {k: f"_s{i}" for i, k in enumerate(keys)}
     lookup = ranked.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("_r").cast("int").alias(name))
+    if broadcast_scores_up_to is not None and scores.count() <= broadcast_scores_up_to:
+        lookup = F.broadcast(lookup)
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     return df.join(lookup, cond, "inner").drop(*renamed.values())
 

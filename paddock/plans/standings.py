@@ -16,7 +16,11 @@ from paddock.operators.ranking import competition_rank
 from paddock.operators.relational import filter_equals, points_and_wins
 from paddock.plans.race_results import RACE_RESULTS_SQL, RaceTables, race_results
 from paddock.sources.sinks import write_table
-from paddock.zones import Zones
+from paddock.zones import Zones, new_run_root
+
+# Largest score table (rows of season x distinct score) broadcast to the join
+# back when standings are stored; about 30 bytes a row.
+SCORE_BROADCAST_ROWS = 500_000
 
 DRIVER_KEYS = ["race_year", "driver_name", "driver_nationality", "team"]
 TEAM_KEYS = ["race_year", "team"]
@@ -123,6 +127,26 @@ def constructor_career_totals(rr: DataFrame) -> DataFrame:
     return career_totals(rr, ["team"])
 
 
+def write_ranked_standings(
+    spark: SparkSession, rr: DataFrame, keys: list[str], target: str, create_only: bool = False
+) -> int:
+    """Store season standings for ``keys`` at ``target``; return the rows written.
+
+    The per-group totals are written first to a scratch table in the shared
+    work folder: that aggregate is the only shuffle of data-sized input. The
+    rank is then computed from the stored totals, whose score table is
+    counted and broadcast when it is small, so the totals are read once more
+    but not shuffled again.
+    """
+    scratch = f"{new_run_root(spark, 'standings-totals')}/totals"
+    write_table(season_totals(rr, keys), scratch)
+    totals = spark.read.parquet(scratch)
+    ranked = competition_rank(
+        totals, ["race_year"], POINTS_THEN_WINS, broadcast_scores_up_to=SCORE_BROADCAST_ROWS
+    ).select(*keys, "total_points", "win", "rank")
+    return write_table(ranked, target, create_only=create_only)
+
+
 def refresh_standings(
     spark: SparkSession, zones: Zones, race_results_df: DataFrame | None = None, create_only: bool = False
 ) -> dict[str, DataFrame]:
@@ -131,16 +155,16 @@ def refresh_standings(
         zones.presentation_path("race_results")
     )
     out = {}
-    for name, build in (("driver_standings", driver_standings), ("constructor_standings", constructor_standings)):
+    for name, keys in (("driver_standings", DRIVER_KEYS), ("constructor_standings", TEAM_KEYS)):
         path = zones.presentation_path(name)
-        write_table(build(rr), path, create_only=create_only)
+        write_ranked_standings(spark, rr, keys, path, create_only=create_only)
         out[name] = spark.read.parquet(path)
     return out
 
 
 def write_standings_new(spark: SparkSession, rr: DataFrame, target: str) -> DataFrame:
     """Write driver standings to ``target`` only if nothing exists there; return them as stored."""
-    write_table(driver_standings(rr), target, create_only=True)
+    write_ranked_standings(spark, rr, DRIVER_KEYS, target, create_only=True)
     return spark.read.parquet(target)
 
 

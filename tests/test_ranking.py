@@ -89,3 +89,23 @@ def test_ascending_rank_puts_null_last(spark):
     for partition in (["grp"], []):
         got = {r.id: r.rank for r in competition_rank(df, partition, [("pts", "asc")]).collect()}
         assert got == {3: 1, 4: 1, 1: 3, 5: 4, 2: 5}
+
+
+def test_score_table_broadcast_is_size_checked(spark, scratch):
+    rnd = random.Random(3)
+    data = [(rnd.choice(["a", "b"]), i, float(rnd.randint(0, 20)) / 2, rnd.randint(0, 3)) for i in range(400)]
+    path = f"{scratch}/totals"
+    spark.createDataFrame(data, SCHEMA).write.parquet(path)
+    stored = spark.read.parquet(path)
+    expected = brute_rank(data, partitioned=True)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        for limit, join in ((10_000, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+            ranked = competition_rank(stored, ["grp"], [("pts", "desc"), ("win", "desc")], broadcast_scores_up_to=limit)
+            assert {r.id: r.rank for r in ranked.collect()} == expected
+            plan = ranked._jdf.queryExecution().executedPlan().toString()
+            assert join in plan
+    finally:
+        spark.conf.set(key, before)
