@@ -2,6 +2,8 @@
 
 import math
 import os
+
+import pytest
 from collections import defaultdict
 
 import paddock.jobs as J
@@ -10,8 +12,11 @@ from paddock.plans import laps as L
 from sqlcheck import connect
 
 
-def test_quantiles_within_one_percent_of_exact_rank(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quantiles_within_one_percent_of_exact_rank(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
     values = defaultdict(list)
     con = connect(folder)
     for race, ms in con.execute("SELECT raceId, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL").fetchall():
