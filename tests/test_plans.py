@@ -107,3 +107,11 @@ def test_wide_table_does_not_shuffle_the_fact_when_dimensions_broadcast(spark, f
     text = plan_text(race_results(RaceTables.from_raw_tables(spark, folder)))
     assert _count(text, "BroadcastHashJoin") == 4
     assert "hashpartitioning" not in text
+
+
+def test_lap_aggregates_run_in_whole_stage_codegen(spark, folder):
+    df = J.lap_time_summary(spark, folder)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    agg_lines = [line for line in final.split("\n") if "HashAggregate" in line]
+    assert agg_lines and all("*(" in line for line in agg_lines)
