@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.zones import new_run_root
 
@@ -36,3 +38,23 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = P
             to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def map_texts(
+    docs: DataFrame, work: Callable[[pa.Array], list[pa.Array]], fields: str, text_col: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Compute columns from the texts of ``docs``: the struct ``row`` of the columns in ``keep`` (all by default), then ``fields``.
+
+    ``work`` gets the texts of some rows, nulls included, and returns one array
+    for each field. Keeping the input columns in a struct leaves their names free.
+    """
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]).alias("row"), F.col(f"`{text_col}`").cast("string").alias("text")
+    )
+    schema = T.StructType([rows.schema["row"], *T._parse_datatype_string(fields).fields])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches):
+            yield pa.RecordBatch.from_arrays([b.column("row"), *work(b.column("text"))], schema.names)
+
+    return rows.mapInArrow(run, schema)
