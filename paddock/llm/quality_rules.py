@@ -115,16 +115,17 @@ def fit_rules(patterns: np.ndarray, weight: np.ndarray, rounds: int = 100) -> np
     return posterior
 
 
-def judge(measured: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, taught: DataFrame | None = None) -> DataFrame:
     """Add ``base_failed``, ``good`` (the posterior probability) and ``kept`` to measured documents.
 
     The votes of all documents are counted by pattern; there are at most 3 to the
-    power of the number of rules. A text of under 50 words, or with over half of
+    power of the number of rules. They are counted in ``taught``, where that is
+    given: the same documents measured without the columns to carry along. A text of under 50 words, or with over half of
     its words in repeated three-word runs, fails whatever the rules say.
     """
     votes = rules()
     code = sum((v * 3**i for i, v in enumerate(votes.values())), F.lit(0))
-    seen = measured.select(code.alias("code")).groupBy("code").count().collect()
+    seen = (taught or measured).select(code.alias("code")).groupBy("code").count().collect()
     posterior = np.full(3 ** len(votes), 0.5)
     if seen:
         codes = np.array([r["code"] for r in seen])
