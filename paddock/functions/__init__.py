@@ -2,36 +2,14 @@
 
 from paddock.functions.columns import (
     RACE_START_PATTERN,
-    add_audit,
-    case_when,
     combine_date_time,
     concat_text,
-    derive_columns,
-    drop_columns,
-    extract_fields,
     load_time,
-    parse_date,
-    rename_columns,
-    select_aliased,
-    select_columns,
-    stamp_load_time,
-    tag_source,
 )
 
 __all__ = [
     "RACE_START_PATTERN",
-    "add_audit",
-    "case_when",
     "combine_date_time",
     "concat_text",
-    "derive_columns",
-    "drop_columns",
-    "extract_fields",
     "load_time",
-    "parse_date",
-    "rename_columns",
-    "select_aliased",
-    "select_columns",
-    "stamp_load_time",
-    "tag_source",
 ]

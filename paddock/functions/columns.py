@@ -4,9 +4,9 @@ so they stay inside whole-stage code generation."""
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock pattern of a race start: the date, one space, then HH:mm:ss.
@@ -37,63 +37,9 @@ def combine_date_time(date: str | Column, time: str | Column, pattern: str = RAC
     return F.try_to_timestamp(text, F.lit(pattern))
 
 
-def parse_date(text: str | Column) -> Column:
-    """ISO text to DATE; NULL when the text is not a date."""
-    return _col(text).try_cast("date")
 
 
-def case_when(cond: Column, value: Column | object) -> Column:
-    """``value`` where ``cond`` holds, NULL otherwise."""
-    return F.when(cond, value)
-
-
-def tag_source(df: DataFrame, label: str | None = "", name: str = "data_source") -> DataFrame:
-    """Add the run's source label as a constant column; the default is the empty string."""
-    return df.withColumn(name, F.lit("" if label is None else label))
-
 
 def load_time(at: _dt.datetime | None = None) -> Column:
     """One load time per query: ``at`` if given, else the query's start time."""
     return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-
-
-def stamp_load_time(df: DataFrame, name: str = "ingestion_date", at: _dt.datetime | None = None) -> DataFrame:
-    """Add a load-time column, equal on every row of the query."""
-    return df.withColumn(name, load_time(at))
-
-
-def add_audit(df: DataFrame, data_source: str | None = "", at: _dt.datetime | None = None) -> DataFrame:
-    """Add ``data_source`` and ``ingestion_date``."""
-    return df.withColumns(
-        {"data_source": F.lit("" if data_source is None else data_source), "ingestion_date": load_time(at)}
-    )
-
-
-def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Keep the listed columns, in order."""
-    return df.select(*cols)
-
-
-def select_aliased(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select and rename in one step: ``{source: target}``, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names match case-insensitively and absent ones are ignored."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove columns."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Append computed columns, or replace columns of the same name in place."""
-    return df.withColumns(dict(exprs))
-
-
-def extract_fields(df: DataFrame, struct: str, fields: Sequence[str]) -> DataFrame:
-    """Add each field of a struct column as a top-level column of the same name."""
-    return df.withColumns({f: F.col(struct).getField(f) for f in fields})

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from paddock.sources.sinks import store_scratch
+
 # Sub-buckets per doubling of the leading score, for ranks with no partition.
 _BUCKETS_PER_OCTAVE = 16
 
@@ -58,7 +60,7 @@ def competition_rank(
     partition_by: Sequence[str],
     order_by: Sequence[tuple[str, str]],
     name: str = "rank",
-    broadcast_scores_up_to: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the same partition ordered strictly before.
 
@@ -66,11 +68,14 @@ def competition_rank(
     every value in both directions. Rows with equal scores share a rank and
     leave a gap after them.
 
-    With ``broadcast_scores_up_to`` the score table is counted first (one
-    action, cheap when ``df`` is a stored table) and broadcast to the join
-    back if it has at most that many rows, so ``df`` is not shuffled again;
-    a larger score table is sort-merge joined instead.
+    With ``stored`` the rows and then the ranked score table are written to the
+    shared work folder and read back. Scores that are sums of fractions need
+    this: added up anew for the join back, a sum may differ in its last digit
+    and match no rank. Spark then broadcasts the score table if its stored size
+    allows.
     """
+    if stored:
+        df = store_scratch(df, "rank-rows")
     partition_by = list(partition_by)
     score_cols = [c for c, _ in order_by]
     keys = partition_by + score_cols
@@ -107,13 +112,7 @@ def competition_rank(
 
     renamed = {k: f"_s{i}" for i, k in enumerate(keys)}
     lookup = ranked.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("_r").cast("int").alias(name))
-    if broadcast_scores_up_to is not None and scores.count() <= broadcast_scores_up_to:
-        lookup = F.broadcast(lookup)
+    if stored:
+        lookup = store_scratch(lookup, "rank-scores")
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     return df.join(lookup, cond, "inner").drop(*renamed.values())
-
-
-def rank_within(df: DataFrame, partition_by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Plain window rank, for partitions known to be small (e.g. the stops of one race)."""
-    w = Window.partitionBy(*partition_by).orderBy(*order)
-    return df.withColumn(name, F.rank().over(w))

@@ -9,7 +9,7 @@ one task: a race with hundreds of laps is still combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import competition_rank
@@ -77,6 +77,23 @@ def lap_time_summary(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def _pack(high: str | Column, low: str | Column) -> Column:
+    """Two INT columns as one BIGINT that sorts like the pair, with a NULL ``low`` first.
+
+    ``min`` and ``max`` over it run in a hash aggregate; over a struct Spark sorts all rows.
+    """
+    high, low = (F.col(c) if isinstance(c, str) else c for c in (high, low))
+    return F.shiftleft(high.cast("long"), 32) + F.coalesce(low.cast("long"), F.lit(-(1 << 31))) + (1 << 31)
+
+
+def _high(packed: str) -> Column:
+    return F.shiftright(F.col(packed), 32).cast("int")
+
+
+def _low(packed: str) -> Column:
+    return F.nullif(F.col(packed).bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31), F.lit(-(1 << 31))).cast("int")
+
+
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """Each race's fastest lap time and every driver id who set it, with the first lap they did.
 
@@ -87,8 +104,8 @@ def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
         _per_race_driver(lap_times)
         .where(F.col("milliseconds").isNotNull())
         .groupBy("race_id", "driver_id")
-        .agg(F.min(F.struct("milliseconds", "lap")).alias("_b"))
-        .select("race_id", "driver_id", F.col("_b.lap").alias("lap"), F.col("_b.milliseconds").alias("best_ms"))
+        .agg(F.min(_pack("milliseconds", "lap")).alias("_b"))
+        .select("race_id", "driver_id", _low("_b").alias("lap"), _high("_b").alias("best_ms"))
     )
     race_best = F.min("best_ms").over(Window.partitionBy("race_id"))
     return (
@@ -112,17 +129,15 @@ def approx_lap_time_quantiles(lap_times: DataFrame) -> DataFrame:
 def approx_distinct_drivers_by_season(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per season: approximate number of distinct driver ids with lap rows.
 
-    One HyperLogLog sketch per race is built map-side, joined to the
-    calendar (one row per race) and merged per season, so lap rows are never
-    shuffled or joined individually.
+    Lap rows are first reduced to one row per (race, driver) on the map side;
+    those few are joined to the calendar and go into one HyperLogLog sketch per
+    season.
     """
-    per_race = lap_times.groupBy(F.col("raceId").alias("race_id")).agg(
-        F.hll_sketch_agg("driverId", HLL_LG_K).alias("_sk")
-    )
+    entered = lap_times.select(F.col("raceId").alias("race_id"), "driverId").distinct()
     return (
-        per_race.join(_calendar(races), "race_id", "inner")
+        entered.join(_calendar(races), "race_id", "inner")
         .groupBy("race_year")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("drivers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("driverId", HLL_LG_K)).alias("drivers"))
     )
 
 
@@ -189,7 +204,7 @@ def qualifying_report(qualifying: DataFrame, race_id: int | DataFrame) -> DataFr
     """One race's qualifying sheet by position (NULL last); texts unchanged."""
     rows = qualifying
     if isinstance(race_id, DataFrame):
-        rows = rows.join(F.broadcast(race_id.select(F.col("raceId").alias("_r"))), F.col("raceId") == F.col("_r"), "left_semi")
+        rows = rows.join(race_id.select(F.col("raceId").alias("_r")), F.col("raceId") == F.col("_r"), "left_semi")
     else:
         rows = rows.where(F.col("raceId") == F.lit(race_id))
     return rows.select(
@@ -217,19 +232,19 @@ def lap_position_changes(lap_times: DataFrame) -> DataFrame:
         .groupBy("race_id", "driver_id")
         .agg(
             F.count(F.lit(1)).alias("laps"),
-            F.min(F.struct("lap", "position")).alias("_first"),
-            F.max(F.struct(F.col("lap"), (-F.col("position")).alias("neg"))).alias("_last"),
+            F.min(_pack("lap", "position")).alias("_first"),
+            F.max(_pack("lap", -F.col("position"))).alias("_last"),
         )
     )
     return per.select(
         "race_id",
         "driver_id",
         "laps",
-        F.col("_first.lap").alias("first_lap"),
-        F.col("_first.position").alias("first_position"),
-        F.col("_last.lap").alias("last_lap"),
-        (-F.col("_last.neg")).alias("last_position"),
-        (F.col("_first.position") + F.col("_last.neg")).alias("places_gained"),
+        _high("_first").alias("first_lap"),
+        _low("_first").alias("first_position"),
+        _high("_last").alias("last_lap"),
+        (-_low("_last")).alias("last_position"),
+        (_low("_first") + _low("_last")).alias("places_gained"),
     )
 
 

@@ -52,7 +52,7 @@ def team_season_report(rr: DataFrame, year: int, team: str | DataFrame) -> DataF
 def _match(df: DataFrame, column: str, value: str | DataFrame) -> DataFrame:
     if isinstance(value, DataFrame):
         # One (or a few) names picked by a query: a semi-join keeps the plan lazy.
-        return df.join(F.broadcast(value.select(F.col(column).alias("_v"))), F.col(column) == F.col("_v"), "left_semi")
+        return df.join(value.select(F.col(column).alias("_v")), F.col(column) == F.col("_v"), "left_semi")
     return df.where(F.col(column) == F.lit(value))
 
 
@@ -172,7 +172,7 @@ def results_by_status(results: DataFrame, races: DataFrame) -> DataFrame:
 def driver_standings_by_id(results: DataFrame, races: DataFrame) -> DataFrame:
     """Season standings per driver id: namesakes stay apart and team changes merge."""
     totals = season_points_by_id(results, races)
-    return competition_rank(totals, ["race_year"], [("total_points", "desc"), ("win", "desc")]).select(
+    return competition_rank(totals, ["race_year"], [("total_points", "desc"), ("win", "desc")], stored=True).select(
         "race_year", "driver_id", "total_points", "win", "rank"
     )
 

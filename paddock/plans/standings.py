@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 from paddock.operators.ranking import competition_rank
 from paddock.operators.relational import filter_equals, points_and_wins
 from paddock.plans.race_results import RACE_RESULTS_SQL, RaceTables, race_results
-from paddock.sources.sinks import write_table
-from paddock.zones import Zones, new_run_root
-
-# Largest score table (rows of season x distinct score) broadcast to the join
-# back when standings are stored; about 30 bytes a row.
-SCORE_BROADCAST_ROWS = 500_000
+from paddock.sources.sinks import refuse_existing, write_table
+from paddock.zones import Zones
 
 DRIVER_KEYS = ["race_year", "driver_name", "driver_nationality", "team"]
 TEAM_KEYS = ["race_year", "team"]
@@ -34,8 +30,8 @@ def season_totals(rr: DataFrame, keys: list[str], year: int | None = None) -> Da
 
 
 def ranked_standings(rr: DataFrame, keys: list[str]) -> DataFrame:
-    """Totals per group ranked within each season."""
-    return competition_rank(season_totals(rr, keys), ["race_year"], POINTS_THEN_WINS).select(
+    """Totals per group ranked within each season; the totals are stored first, so the sums are made once."""
+    return competition_rank(season_totals(rr, keys), ["race_year"], POINTS_THEN_WINS, stored=True).select(
         *keys, "total_points", "win", "rank"
     )
 
@@ -112,7 +108,7 @@ def career_totals(rr: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("race_year").alias("seasons"),
     )
-    return competition_rank(totals, [], POINTS_THEN_WINS).select(
+    return competition_rank(totals, [], POINTS_THEN_WINS, stored=True).select(
         *keys, "total_points", "win", "entries", "seasons", "rank"
     )
 
@@ -132,19 +128,11 @@ def write_ranked_standings(
 ) -> int:
     """Store season standings for ``keys`` at ``target``; return the rows written.
 
-    The per-group totals are written first to a scratch table in the shared
-    work folder: that aggregate is the only shuffle of data-sized input. The
-    rank is then computed from the stored totals, whose score table is
-    counted and broadcast when it is small, so the totals are read once more
-    but not shuffled again.
+    With ``create_only`` an existing target is refused before anything is read.
     """
-    scratch = f"{new_run_root(spark, 'standings-totals')}/totals"
-    write_table(season_totals(rr, keys), scratch)
-    totals = spark.read.parquet(scratch)
-    ranked = competition_rank(
-        totals, ["race_year"], POINTS_THEN_WINS, broadcast_scores_up_to=SCORE_BROADCAST_ROWS
-    ).select(*keys, "total_points", "win", "rank")
-    return write_table(ranked, target, create_only=create_only)
+    if create_only:
+        refuse_existing(spark, target)
+    return write_table(ranked_standings(rr, keys), target, create_only=create_only)
 
 
 def refresh_standings(

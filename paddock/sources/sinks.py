@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.zones import new_run_root
+
 
 def write_overwrite(df: DataFrame, path: str) -> None:
     """Replace a Parquet dataset."""
@@ -58,6 +61,20 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.parquet(path, mode="errorifexists")
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail with an 'already exists' error if anything is at ``path``, before any work is done."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        raise AnalysisException(f"[PATH_ALREADY_EXISTS] {path} already exists")
+
+
+def store_scratch(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and return the stored copy, which is computed once and has a known size."""
+    path = f"{new_run_root(df.sparkSession, label)}/rows"
+    write_overwrite(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), create_only: bool = False) -> int:
     """Write with the mode a job asks for (create-only, partitioned or plain overwrite).
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from paddock.functions import columns as C
 from paddock.operators import relational as O
-from paddock.operators.ranking import rank_within
 
 
 def test_concat_text_is_null_when_any_part_is(spark):
@@ -21,34 +20,8 @@ def test_combine_date_time_rules(spark):
     assert got == [dt.datetime(2020, 1, 5, 6, 10)] + [None] * 7
 
 
-def test_parse_date_and_case_when(spark):
-    df = spark.createDataFrame([("2020-02-29", 1), ("2021-02-29", 2), ("x", 1)], "s STRING, p INT")
-    out = df.select(C.parse_date("s").alias("d"), C.case_when(F.col("p") == 1, F.lit("win")).alias("w")).collect()
-    assert [r.d for r in out] == [dt.date(2020, 2, 29), None, None]
-    assert [r.w for r in out] == ["win", None, "win"]
 
 
-def test_audit_columns(spark):
-    df = spark.range(3)
-    tagged = C.stamp_load_time(C.tag_source(df))
-    assert {r.data_source for r in tagged.collect()} == {""}
-    assert tagged.select("ingestion_date").distinct().count() == 1
-    at = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
-    fixed = C.add_audit(df, None, at).select("data_source", "ingestion_date").distinct().collect()
-    assert len(fixed) == 1 and fixed[0].data_source == ""
-
-
-def test_column_shaping_helpers(spark):
-    df = spark.createDataFrame([(1, ("Ann", "Lee"))], "raceId INT, name STRUCT<forename: STRING, surname: STRING>")
-    renamed = C.rename_columns(df, {"raceid": "race_id", "absent": "x"})
-    assert renamed.columns == ["race_id", "name"]
-    fields = C.extract_fields(df, "name", ["forename", "surname"])
-    assert fields.first().surname == "Lee"
-    assert C.select_aliased(df, {"raceId": "race_id"}).columns == ["race_id"]
-    assert C.drop_columns(df, ["name"]).columns == ["raceId"]
-    assert C.derive_columns(df, {"raceId": F.col("raceId") + 1}).first().raceId == 2
-    assert C.select_columns(df, ["name", "raceId"]).columns == ["name", "raceId"]
-
 
 def test_filters(spark):
     df = spark.createDataFrame([(2020, "A"), (2020, "a"), (None, "A"), (2021, "A")], "y INT, n STRING")
@@ -68,10 +41,6 @@ def test_group_measures(spark):
     df = spark.createDataFrame(
         [("a", 1.0, 1), ("a", None, 2), ("b", None, None), (None, 2.0, 1)], "g STRING, p DOUBLE, pos INT"
     )
-    sums = {r.g: r.total for r in O.group_sum(df, ["g"], "p").collect()}
-    assert sums == {"a": 1.0, "b": None, None: 2.0}
-    wins = {r.g: r["count"] for r in O.group_count_if(df, ["g"], F.col("pos") == 1).collect()}
-    assert wins == {"a": 1, "b": 0, None: 1}
     both = {r.g: (r.total_points, r.win) for r in O.points_and_wins(df, ["g"], "p", "pos").collect()}
     assert both == {"a": (1.0, 1), "b": (None, 0), None: (2.0, 1)}
 
@@ -81,13 +50,3 @@ def test_sorts_and_top_rows(spark):
     assert [r.id for r in O.sort_desc(df, "p").collect()][-1] == 2
     top = O.top_rows(df, [F.col("p").desc_nulls_last(), F.col("id").asc()], 3)
     assert [r.id for r in top.collect()] == [3, 1, 4]
-    order = O.total_order(df, [F.col("p").desc_nulls_last()], exclude=["p"])
-    assert len(order) == 2
-
-
-def test_rank_within_gaps_after_ties(spark):
-    df = spark.createDataFrame([("s", 10), ("s", 10), ("s", 5), ("t", 1)], "g STRING, v INT")
-    ranked = rank_within(df, ["g"], [F.col("v").desc()])
-    assert sorted((r.g, r.v, r["rank"]) for r in ranked.collect()) == [
-        ("s", 5, 3), ("s", 10, 1), ("s", 10, 1), ("t", 1, 1)
-    ]

@@ -100,12 +100,11 @@ def test_score_table_broadcast_is_size_checked(spark, scratch):
     expected = brute_rank(data, partitioned=True)
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
-    spark.conf.set(key, "-1")
     try:
-        for limit, join in ((10_000, "BroadcastHashJoin"), (0, "SortMergeJoin")):
-            ranked = competition_rank(stored, ["grp"], [("pts", "desc"), ("win", "desc")], broadcast_scores_up_to=limit)
+        for limit, join in (("10MB", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+            spark.conf.set(key, limit)
+            ranked = competition_rank(stored, ["grp"], [("pts", "desc"), ("win", "desc")], stored=True)
             assert {r.id: r.rank for r in ranked.collect()} == expected
-            plan = ranked._jdf.queryExecution().executedPlan().toString()
-            assert join in plan
+            assert join in ranked._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(key, before)
