@@ -32,8 +32,9 @@ _LINKS = "".join(f'<li><a href="/{x}">{x}</a></li>' for x in ("home", "news", "a
 _PROSE = f"<h2>{_SHORT}</h2><p>{_LINE}</p><p>{_LONG}</p><p>{_LINE}</p>"
 _FILLINGS = [
     _PROSE, f"<div>{_PROSE}</div>",
-    f"<ul>{_LINKS}</ul>", f"<p>{_LINE}</p>", f"<p>{_LONG}</p><p>{_SHORT}</p>", _LINE, f'<a href="/more">{_SHORT}</a>', f"<span>{_SHORT}</span>", f"<h2>{_SHORT}</h2><article><p>{_LINE}</p></article><article><p>{_LONG}</p></article>",
+    f"<ul>{_LINKS}</ul>", f"<p>{_LINE}</p>", f"<p>{_LONG}</p><p>{_SHORT}</p>", _LINE, f'<a href="/more">{_SHORT}</a>', f"<span>{_SHORT}</span>",
 ]
+_COMMENTS = f"<h2>{_SHORT}</h2><article class='comment'><p>{_LINE}</p></article><article class='comment'><p>{_LONG}</p></article>"
 _ARTICLES = [
     f"<h1>{_SHORT}</h1><p>{_LONG}</p><p>{_LINE}</p><p>So.</p>",
     f"<h1>{_LINE}</h1><p><b>{_LINE}</b></p><h2>{_SHORT}</h2><p>{_LONG} <a href='/x'>{_SHORT}</a></p><ul><li>{_LINE}</li><li>Boats</li></ul>",
@@ -55,5 +56,5 @@ def labelled_pages() -> Iterator[str]:
             text = _ARTICLES[(i + j) % len(_ARTICLES)]
             body = [aside + _element(main, text, True) + later, _element(main, text + aside, True) + later][(i + j) % 2]
             if i % 3 == j % 3:
-                body += _element('section class="comments"', _FILLINGS[-1], False)
+                body += _element('section class="comments"', _COMMENTS, False)
             yield f"<html><body>{body if j % 3 else f'<div>{body}</div>'}</body></html>"

@@ -150,14 +150,16 @@ class TreeModel(NamedTuple):
 def train(pages: Iterable[str], passes: int = 40, rate: float = 0.7) -> TreeModel:
     """Fit the model to labelled pages.
 
-    The parent-child potential is the share of each pair of labels. The weights of
+    The parent-child potential is the share of each pair of labels among elements
+    other than running text, as those tell where main text begins and ends. The weights of
     the looks climb the likelihood of whole trees: each step compares the labels
     with the marginals that the model gives at the time.
     """
     trees = [parse(page) for page in pages]
     pairs = np.ones((2, 2))
     for tree in trees:
-        np.add.at(pairs, ([tree[n.parent].main for n in tree[1:]], [n.main for n in tree[1:]]), 1)
+        held = [n for n in tree[1:] if n.text is None and n.looks[0] not in PROSE]
+        np.add.at(pairs, ([tree[n.parent].main for n in held], [n.main for n in held]), 1)
     (aa, ab), (ba, bb) = (pairs / pairs.sum(axis=1, keepdims=True)).tolist()
     looks = {x: i for i, x in enumerate(sorted({x for tree in trees for n in tree for x in n.looks}))}
     nodes = [n for tree in trees for n in tree]

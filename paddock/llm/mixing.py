@@ -63,10 +63,9 @@ def fit_rates(table: DataFrame, targets: Mapping[str, float], most: float, never
     low = F.when(p[held] >= 0.5, 1.0).otherwise(0.0) if never_drop else F.lit(0.0)
     rate, goal = F.lit(1.0), None
     for _ in range(STEPS):
-        at = table.select("tokens", "posterior", rate.alias("r"), low.alias("low"))
-        free = F.when((F.col("r") > F.col("low")) & (F.col("r") < most), F.col("tokens")).otherwise(0.001 * F.col("tokens"))
+        at = table.select("tokens", "posterior", rate.alias("r"))
         sums = [F.sum(F.col("r") * F.col("tokens") * p[i]) for i in range(k)]
-        curve = [F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]
+        curve = [F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k)]
         found = np.array([x or 0.0 for x in at.agg(*[c.alias(f"c{i}") for i, c in enumerate(sums + curve)]).first()])
         now, bend = found[:k], found[k:].reshape(k, k)
         if goal is None:
