@@ -27,8 +27,11 @@ COORDINATES = 256
 BAND_ROWS = 8
 #: Darts thrown for each coordinate at least; e^-7 of the coordinates stay empty, and their bands are left out.
 DARTS = 7
-#: Up to this many texts in a bucket are compared pair by pair; more are compared with the bucket's most central text.
+#: Up to this many texts in a bucket are compared pair by pair at once; more are first compared with the bucket's most
+#: central text, then those that this leaves in different classes with each other.
 PAIRWISE = 24
+#: The most texts of a bucket, on each side, that one task compares by their sketches.
+TILE = 2048
 
 _HEIGHTS = np.concatenate([[0.0, 0.25, 1.0], np.arange(2.0, COORDINATES * DARTS + 2, 2)])
 _STEPS = np.unique(np.diff(_HEIGHTS))
@@ -89,22 +92,28 @@ def signatures(units: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return lowest.reshape(texts, COORDINATES)
 
 
-def bands(texts: pa.Array) -> pa.Array:
-    """A list of bucket keys for each text, one for each band of coordinates; none for a text without words."""
+def bands(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """For each text a list of bucket keys, one for each band of coordinates (none without words), and a sketch.
+
+    The sketch has one byte for each coordinate, drawn from its lowest dart.
+    """
     units, owner = shingles(texts)
-    lowest = signatures(units, owner, len(texts)).reshape(len(texts), -1, BAND_ROWS)
+    lowest = signatures(units, owner, len(texts))
+    sketch = (mix(lowest.view(U)) >> U(56)).astype(np.uint8)
+    lowest = lowest.reshape(len(texts), -1, BAND_ROWS)
     count = lowest.shape[1]
     keys = np.repeat(mix(np.arange(1, count + 1, dtype=U))[None, :], len(texts), 0)
     for row in range(BAND_ROWS):
         keys = mix(keys ^ lowest[:, :, row].view(U))
     full = np.isfinite(lowest).all(axis=2)
     ends = np.concatenate([[0], np.cumsum(full.sum(axis=1))])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[full].view(np.int64)))
+    keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[full].view(np.int64)))
+    return keys, pa.array([row.tobytes() for row in sketch], pa.binary())
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in pieces(batches):
-        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("copy"), bands(b.column("text"))], ["id", "copy", "bands"])
+        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("copy"), *bands(b.column("text"))], ["id", "copy", "bands", "sketch"])
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +133,7 @@ def _alike(threshold: float):
                 u, v = np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U)
                 both = len(u) + len(v) - len(np.union1d(u, v))
                 keep.append(both >= threshold * (len(u) + len(v) - both) - 1e-9)
-            yield b.select(["bucket", "a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return compare
 
@@ -136,11 +145,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("units").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("units").alias("y")), "b"
     )
-    return both.select("bucket", "a", "b", "x", "y").mapInArrow(_alike(threshold), "bucket long, a long, b long")
+    return both.select("a", "b", "x", "y").mapInArrow(_alike(threshold), "a long, b long")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs to compare: all pairs of a small bucket, and each text of a large one with its most central text.
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs to compare first: all pairs of a small bucket, and each text of a large one with its most central text.
 
     The most central text is the one that shares the most places in buckets with
     others; in a family of edited copies that is the text they were made from.
@@ -152,7 +161,53 @@ def _candidates(members: DataFrame) -> DataFrame:
     large = placed.where(F.col("n") > PAIRWISE)
     hubs = stored(large.groupBy("bucket").agg(F.max(F.struct("central", -F.col("id"))).alias("top")), "hubs")
     starred = large.join(hubs.select("bucket", (-F.col("top.col2")).alias("b")), "bucket").where("id <> b")
-    return pairs.select("bucket", "a", "b").unionByName(starred.select("bucket", F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")))
+    return pairs.select("a", "b").unionByName(starred.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))).distinct()
+
+
+def _resembling(threshold: float):
+    """Pairs of an asked text and another of the group that are in different classes and agree in enough coordinates.
+
+    Texts at the threshold agree in a share of coordinates that spreads around
+    it; four standard deviations below lose one such pair in 30,000.
+    """
+    least = COORDINATES * threshold - 4 * (COORDINATES * threshold * (1 - threshold)) ** 0.5
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, classes = group.column("id").to_numpy(), group.column("class").to_numpy()
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        asked = group.column("asked").to_numpy()
+        others = np.flatnonzero(~asked)
+        pairs = [np.zeros((2, 0), np.int64)]
+        for i in np.flatnonzero(asked):
+            like = others[(np.count_nonzero(sketch[others] == sketch[i], axis=1) >= least) & (classes[others] != classes[i])]
+            pairs.append(np.stack([np.maximum(ids[like], ids[i]), np.minimum(ids[like], ids[i])]))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _open_pairs(members: DataFrame, found: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a large bucket that are still in different classes and may be similar.
+
+    Only the texts outside a bucket's largest class are held against the others,
+    tile by tile. Where the most central text has linked the whole bucket,
+    nothing is left to do.
+    """
+    large = members.where(F.col("n") > PAIRWISE).join(found, F.col("id") == F.col("node"), "left")
+    large = stored(large.select("bucket", "id", F.coalesce("component", "id").alias("class")), "classed")
+    sizes = large.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    split = stored(
+        split.select("bucket", F.col("top.class").alias("main"), F.ceil((F.col("n") - F.col("top.n")) / TILE).alias("ones"), F.ceil(F.col("n") / TILE).alias("twos")),
+        "split",
+    )
+    mixed = stored(large.join(split, "bucket").join(sketches, "id"), "mixed")
+    tiles = lambda count: F.explode(F.sequence(F.lit(1).cast("long"), count))
+    tile = lambda count: 1 + F.pmod(F.xxhash64("id"), F.col(count))
+    asked = mixed.where(F.col("class") != F.col("main")).select("bucket", tile("ones").alias("one"), tiles(F.col("twos")).alias("two"), F.lit(True).alias("asked"), "id", "class", "sketch")
+    others = mixed.select("bucket", tiles(F.col("ones")).alias("one"), tile("twos").alias("two"), F.lit(False).alias("asked"), "id", "class", "sketch")
+    return asked.unionByName(others).groupBy("bucket", "one", "two").applyInArrow(_resembling(threshold), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,14 +223,16 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, id_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     named = texts.where("id is not null and text is not null")
     signed = stored(
-        named.select("id", F.unhex(F.md5("text")).alias("copy"), "text").mapInArrow(_sign, "id long, copy binary, bands array<long>"), "signed"
+        named.select("id", F.unhex(F.md5("text")).alias("copy"), "text").mapInArrow(_sign, "id long, copy binary, bands array<long>, sketch binary"), "signed"
     )
     firsts = stored(signed.groupBy("copy").agg(F.min("id").alias("first")), "firsts")
     distinct = signed.join(firsts, (signed["copy"] == firsts["copy"]) & (signed["id"] == firsts["first"]), "left_semi")
     places = stored(distinct.select("id", F.explode("bands").alias("bucket")).distinct(), "places")
     shared = stored(places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    pairs = stored(_candidates(stored(places.join(shared, "bucket"), "members")).groupBy("a", "b").agg(F.min("bucket").alias("bucket")), "pairs")
-    found = components(_similar(pairs, named, threshold))
+    members = stored(places.join(shared, "bucket"), "members")
+    links = stored(_similar(stored(_first_pairs(members), "pairs"), named, threshold), "links")
+    more = _similar(stored(_open_pairs(members, components(links), distinct.select("id", "sketch"), threshold), "open"), named, threshold)
+    found = components(links.unionByName(more))
     classes = stored(
         firsts.join(found, F.col("first") == F.col("node"), "left").select("copy", F.coalesce("component", "first").alias("class_id")), "classes"
     )

@@ -46,6 +46,13 @@ def _extend(prefix: np.ndarray, letter: np.ndarray) -> np.ndarray:
     return mix((prefix ^ letter.astype(U)) * _STEP + U(1))
 
 
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    """Scores that may be added up: a merge vocabulary has ranks (whole numbers), turned here into logarithms of Zipf shares."""
+    if (scores != np.round(scores)).any():
+        return scores
+    return -np.log(10 + np.maximum(-scores, 0)) - np.log(np.log(len(scores)))
+
+
 def load_pieces(model_file: str) -> Pieces:
     """Read the vocabulary of a SentencePiece model that has byte pieces."""
     from sentencepiece import SentencePieceProcessor
@@ -68,6 +75,7 @@ def load_pieces(model_file: str) -> Pieces:
             for n in range(1, len(piece)):
                 beginnings.setdefault(piece[:n], -1)
             beginnings[piece] = i
+    scores = _log_shares(scores)
     letters = np.zeros((len(beginnings), longest := max(map(len, beginnings))), np.uint32)
     for row, text in enumerate(beginnings):
         letters[row, : len(text)] = np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -98,11 +98,11 @@ def test_pieces_have_the_best_score(vocabulary):
     from sentencepiece import SentencePieceProcessor
 
     p, model = load_pieces(vocabulary), SentencePieceProcessor(model_file=vocabulary)
-    known = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    known = {model.id_to_piece(i): p.score[i] for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
     for word in ("internationalisation", "ciónmente", "ab,***"):
         best = [0.0]
         for end in range(1, len(word) + 2):
             text = "▁" + word
             best.append(max([best[end - 1] + p.byte_score * len(text[end - 1].encode())] + [best[i] + known[text[i:end]] for i in range(end) if text[i:end] in known]))
         found = encode(p, pa.array([word]))[0].as_py()
-        assert sum(model.get_score(i) for i in found) == pytest.approx(best[-1])
+        assert sum(p.score[i] for i in found) == pytest.approx(best[-1])

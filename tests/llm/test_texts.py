@@ -43,8 +43,8 @@ def _by_id(df):
     return {r.doc_id: r for r in df.collect()}
 
 
-def test_near_duplicates_match_brute_force(docs):
-    rows = sorted((r.doc_id, r.text) for r in docs.collect())
+def _classes(rows):
+    """The smallest id that links between texts lead to, for each id, by comparing all pairs."""
     runs = {}
     for i, t in rows:
         w = WORD.findall(t or "")
@@ -54,14 +54,36 @@ def test_near_duplicates_match_brute_force(docs):
     for _ in rows:
         for i, t in rows:
             for j, u in rows:
-                both, all_ = (runs[i] & runs[j]).total(), (runs[i] | runs[j]).total()
-                if (t is not None and t == u) or (all_ and both >= 0.8 * all_):
-                    best[i] = min(best[i], best[j])
+                if best[i] > best[j]:
+                    both, all_ = (runs[i] & runs[j]).total(), (runs[i] | runs[j]).total()
+                    if (t is not None and t == u) or (all_ and both >= 0.8 * all_):
+                        best[i] = best[j]
+    return best
+
+
+def test_near_duplicates_match_brute_force(docs):
     got = _by_id(near_duplicates(docs))
-    assert {i: r.class_id for i, r in got.items()} == best
+    assert {i: r.class_id for i, r in got.items()} == _classes(sorted((r.doc_id, r.text) for r in docs.collect()))
     assert all(r.kept == (r.class_id == i) for i, r in got.items())
 
 
+def test_large_families_lose_no_link_away_from_their_centre(spark):
+    """Copies of copies: each differs a little from the one before it, and the last ones much from the first."""
+    rnd = random.Random(11)
+    words, rows = [f"w{rnd.randrange(10**6)}" for _ in range(400)], []
+    for i in range(90):
+        if i % 30 == 0 and i:
+            words = list(words)
+            for k in rnd.sample(range(400), 14):
+                words[k] = f"n{i}x{k}"
+        copy = list(words)
+        for k in rnd.sample(range(400), rnd.randint(0, 5)):
+            copy[k] = f"e{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    got = _by_id(near_duplicates(spark.createDataFrame(rows, "doc_id LONG, text STRING")))
+    assert {i: r.class_id for i, r in got.items()} == _classes(rows)
+
+
 def test_repeated_passages_match_brute_force(docs):
     rows = sorted((r.doc_id, r.text) for r in docs.collect())
     first = {}
