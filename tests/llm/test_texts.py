@@ -50,14 +50,16 @@ def _classes(rows):
         w = WORD.findall(t or "")
         k = min(5, len(w))
         runs[i] = collections.Counter(tuple(w[j : j + k]) for j in range(len(w) - k + 1)) if k else collections.Counter()
+    links = []
+    for n, (i, t) in enumerate(rows):
+        for j, u in rows[:n]:
+            both, all_ = (runs[i] & runs[j]).total(), (runs[i] | runs[j]).total()
+            if (t is not None and t == u) or (all_ and both >= 0.8 * all_):
+                links.append((i, j))
     best = {i: i for i, _ in rows}
     for _ in rows:
-        for i, t in rows:
-            for j, u in rows:
-                if best[i] > best[j]:
-                    both, all_ = (runs[i] & runs[j]).total(), (runs[i] | runs[j]).total()
-                    if (t is not None and t == u) or (all_ and both >= 0.8 * all_):
-                        best[i] = best[j]
+        for i, j in links:
+            best[i] = best[j] = min(best[i], best[j])
     return best
 
 
