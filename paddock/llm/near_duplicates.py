@@ -131,7 +131,8 @@ def _alike(threshold: float):
             keep = []
             for x, y in zip(b.column("x"), b.column("y"), strict=True):
                 u, v = np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U)
-                both = len(u) + len(v) - len(np.union1d(u, v))
+                merged = np.sort(np.concatenate([u, v]), kind="stable")
+                both = np.count_nonzero(merged[1:] == merged[:-1])
                 keep.append(both >= threshold * (len(u) + len(v) - both) - 1e-9)
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
