@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
+from paddock.plans import records as RC
 from paddock.plans import reports as RP
 from paddock.plans import standings as ST
 from paddock.plans.race_results import RaceTables
@@ -23,6 +24,7 @@ from paddock.plans.race_results import build_race_results as _build
 from paddock.plans.race_results import race_results as _race_results
 from paddock.plans.race_results import races_with_circuits as _races_with_circuits
 from paddock.sources.readers import scan_table
+from paddock.sources.sinks import store_scratch, write_overwrite
 from paddock.zones import Zones, new_run_root
 
 # Default parameters of the parameterised reports: the 2020 season, and the
@@ -331,3 +333,43 @@ TOP_ROWS_SQL = RP.top_rows_sql(TOP_N)
 STANDINGS_AFTER_ROUND_SQL = ST.standings_after_round_sql(REPORT_YEAR, REPORT_ROUND)
 SEASON_TOP_DRIVERS_SQL = ST.season_top_drivers_sql(TOP_K)
 TEAM_SEASON_REPORT_SQL = RP.team_season_report_sql(REPORT_YEAR)
+
+
+# --- clean records and cross-checks -------------------------------------------
+
+
+def official_results(spark, folder):
+    """Write the official results and, beside them, the versions in quarantine; return the official ones as stored."""
+    zones = _zones(spark, "official-results")
+    classified = store_scratch(RC.classify_results(_raw(spark, folder, "results")), "result-versions")
+    write_overwrite(RC.contradictory_results(classified), zones.processed_path("results_quarantine"))
+    write_overwrite(RC.official_results(classified), path := zones.processed_path("official_results"))
+    return spark.read.parquet(path)
+
+
+def circuit_history(spark, folder):
+    """Write every version of every circuit with the dates between which it held, and return it as stored."""
+    path = _zones(spark, "circuit-history").processed_path("circuit_history")
+    write_overwrite(RC.circuit_history(_raw(spark, folder, "circuit_snapshots")), path)
+    return spark.read.parquet(path)
+
+
+def race_feed_reconciliation(spark, folder):
+    """Calendar, results, laps, pit stops and qualifying held against each other, race by race."""
+    return RC.race_feed_reconciliation(*[_raw(spark, folder, t) for t in ("races", "results", "lap_times", "pit_stops", "qualifying")])
+
+
+def race_gaps_by_lap(spark, folder):
+    """Race time and gap to the quickest driver after every lap."""
+    return RC.race_gaps_by_lap(_raw(spark, folder, "lap_times"))
+
+
+def teammate_head_to_head(spark, folder):
+    """How often each driver finished ahead of each teammate, per season and team, over the official results."""
+    official = RC.official_results(RC.classify_results(_raw(spark, folder, "results")))
+    return RC.teammate_head_to_head(official, _raw(spark, folder, "races"))
+
+
+def driver_age_at_race(spark, folder):
+    """Every race entry with the driver's age on race day."""
+    return RC.driver_age_at_race(*[_raw(spark, folder, t) for t in ("results", "races", "drivers")])

@@ -7,6 +7,7 @@ import pytest
 import paddock.jobs as J
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
+from paddock.plans import records as RC
 from paddock.plans import reports as RP
 from paddock.plans import standings as ST
 from paddock.plans.race_results import RACES_WITH_CIRCUITS_SQL
@@ -14,6 +15,12 @@ from paddock.plans.race_results import RACES_WITH_CIRCUITS_SQL
 from sqlcheck import assert_same, connect
 
 CASES = {
+    "official_results": RC.OFFICIAL_RESULTS_SQL,
+    "circuit_history": RC.CIRCUIT_HISTORY_SQL,
+    "race_feed_reconciliation": RC.RACE_FEED_RECONCILIATION_SQL,
+    "race_gaps_by_lap": RC.RACE_GAPS_BY_LAP_SQL,
+    "teammate_head_to_head": RC.TEAMMATE_HEAD_TO_HEAD_SQL,
+    "driver_age_at_race": RC.DRIVER_AGE_AT_RACE_SQL,
     "snapshot_changes": Q.SNAPSHOT_CHANGES_SQL,
     "orphan_results": Q.ORPHAN_RESULTS_SQL,
     "duplicate_results": Q.DUPLICATE_RESULTS_SQL,
