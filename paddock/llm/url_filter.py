@@ -2,9 +2,9 @@
 
 Two character models learn how allowed and blocked addresses are spelt from those
 that a rule decides. The chance of a character depends on up to three characters
-before it; a context counts only where it is frequent enough, and every longer
-context is smoothed with the next shorter one. An undecided address is judged by
-the difference of both models' log-likelihood per character.
+before it. Every context seen counts, however rare, and every longer context is
+smoothed with the next shorter one. An undecided address is judged by the
+difference of both models' log-likelihood per character.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ RULES = (
 )
 ORDER = 3
 LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789.-_/~$"
-#: A context is kept if it holds this share of all characters at least, so each length has at most 1 / share contexts.
-CONTEXT_SHARE = 0.002
 SMOOTHING = 4.0
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -55,15 +53,14 @@ def log_ratios(taught: DataFrame) -> DataFrame:
     """How much likelier a character is after a context in allowed than in blocked addresses: ``gram``, ``ratio``.
 
     ``taught`` has ``spelt`` and ``allowed``. The last character of ``gram`` follows
-    the others. There are at most ``ORDER / CONTEXT_SHARE + 1`` contexts, each with
-    every character, so the table is small whatever the input.
+    the others. The table has every context seen, each with every character, and
+    grows with the input.
     """
     counts = stored(
         taught.select("allowed", _grams(F.col("spelt")).alias("gram")).groupBy("gram")
         .agg(F.sum(F.col("allowed").cast("long")).alias("yes"), F.sum(1 - F.col("allowed").cast("long")).alias("no")),
         "grams",
     )
-    total = counts.agg(F.sum(F.col("yes") + F.col("no"))).first()[0] or 0
     letters = F.explode(F.split(F.lit(LETTERS), "")).alias("letter")
     shorter = None
     levels = []
@@ -71,7 +68,6 @@ def log_ratios(taught: DataFrame) -> DataFrame:
         seen = counts.groupBy(F.substring("gram", ORDER + 1 - size, size + 1).alias("gram")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
         context = F.substring("gram", 1, size).alias("context")
         held = seen.groupBy(context).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
-        held = held.where(F.col("all_yes") + F.col("all_no") >= max(1.0, CONTEXT_SHARE * total))
         level = held.select("*", letters).withColumn("gram", F.concat("context", "letter")).join(seen, "gram", "left")
         if shorter is None:
             level = level.withColumns({"p_yes": F.lit(1.0 / len(LETTERS)), "p_no": F.lit(1.0 / len(LETTERS))})
@@ -87,14 +83,20 @@ def log_ratios(taught: DataFrame) -> DataFrame:
 
 
 def spelling_scores(texts: DataFrame, ratios: DataFrame) -> DataFrame:
-    """The mean log-ratio over the characters of each different ``spelt`` text."""
-    found = texts.select("spelt").distinct().select("spelt", _grams(F.col("spelt")).alias("full"))
-    known = F.broadcast(ratios)
+    """The mean log-ratio over the characters of each different ``spelt`` text.
+
+    The longest known context of each different gram is looked up once, so the
+    characters of all texts are joined only once.
+    """
+    numbered = stored(texts.select("spelt").distinct().withColumn("text", F.monotonically_increasing_id()), "spelt")
+    grams = numbered.select("text", _grams(F.col("spelt")).alias("full"))
+    found = grams.select("full").distinct()
     for size in range(ORDER + 1, 0, -1):
-        part = known.select(F.col("gram").alias(f"g{size}"), F.col("ratio").alias(f"r{size}"))
+        part = ratios.select(F.col("gram").alias(f"g{size}"), F.col("ratio").alias(f"r{size}"))
         found = found.join(part, F.substring("full", ORDER + 2 - size, size) == F.col(f"g{size}"), "left")
     best = F.coalesce(*[f"r{size}" for size in range(ORDER + 1, 0, -1)], F.lit(0.0))
-    return found.groupBy("spelt").agg(F.avg(best).alias("score"))
+    scores = grams.join(stored(found.select("full", best.alias("ratio")), "ratios"), "full").groupBy("text").agg(F.avg("ratio").alias("score"))
+    return numbered.join(scores, "text").select("spelt", "score")
 
 
 def calibrate(judged: DataFrame) -> float:

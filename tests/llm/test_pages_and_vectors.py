@@ -1,6 +1,8 @@
 """Operators on pages, addresses, vectors and pieces. All pages and addresses are made up for the tests."""
 
+import collections
 import hashlib
+import math
 import os
 import random
 
@@ -13,7 +15,7 @@ from paddock.llm.components import components
 from paddock.llm.labelled_pages import labelled_pages
 from paddock.llm.main_text import extract_main_text, main_text, train
 from paddock.llm.piece_encoding import decode, encode, encode_documents, load_pieces
-from paddock.llm.url_filter import filter_urls
+from paddock.llm.url_filter import LETTERS, SMOOTHING, filter_urls
 from paddock.llm.web_archives import archive_and_read
 
 
@@ -60,6 +62,34 @@ def test_url_rules_and_spelling(spark):
     assert {r.verdict for r in got.values()} == {"allow", "block"}
 
 
+def test_spelling_counts_every_context(spark):
+    rnd = random.Random(4)
+    name = lambda: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(12))
+    urls = [(f"{name()}.{end}", end) for end in ("org/", "com/de/", "net/") for _ in range(150)]
+    seen = collections.defaultdict(lambda: [0, 0])
+    grams = lambda spelt: [f"^^^{spelt}$"[i : i + 4] for i in range(len(spelt) + 1)]
+    for url, end in urls:
+        for gram in grams(url) if end != "net/" else ():
+            for size in range(4):
+                for key in (gram[3 - size :], (gram[3 - size : 3],)):
+                    seen[key][end == "org/"] += 1
+
+    def ratio(gram):
+        p, best = [1 / len(LETTERS)] * 2, 0.0
+        for size in range(4):
+            if (gram[3 - size : 3],) in seen:
+                n, total = seen.get(gram[3 - size :], (0, 0)), seen[(gram[3 - size : 3],)]
+                p = [(n[k] + SMOOTHING * p[k]) / (total[k] + SMOOTHING) for k in (0, 1)]
+                best = math.log(p[1] / p[0])
+        return best
+
+    found = filter_urls(spark.createDataFrame([(f"http://{u}",) for u, _ in urls], "url STRING")).select("host", "path", "score").collect()
+    assert len(found) == len(urls)
+    for r in found:
+        each = [ratio(g) for g in grams(r.host + r.path)]
+        assert r.score == pytest.approx(sum(each) / len(each))
+
+
 def test_similar_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(V, "TILE", 60)
     rng = np.random.default_rng(2)
