@@ -3,7 +3,8 @@
 A classifier fitted to a labelled table gives each document a probability for
 every domain, so one document counts in part towards several. Each document then
 gets a rate: how often it should occur. Projected gradient steps change the rates
-until the expected tokens of every domain match the targets, as least squares.
+until the expected tokens of every domain match the targets, as least squares. Each
+domain is measured by the tokens it has itself, so a rare one counts like any other.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from paddock.llm.tables import map_texts, stored
 from paddock.llm.text_classifier import fit, indicators, margins, training_texts
 from paddock.llm.words import split_words
 
-#: Target weights for the domains that ``label_domains`` tells apart.
-CLEAN_FIRST = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
+#: Target weights for the domains that ``label_domains`` tells apart; toxic text is not wanted at all.
+CLEAN_FIRST = {"clean": 0.98, "poor": 0.02, "toxic": 0.0}
 STEPS = 40
 
 
@@ -55,27 +56,27 @@ def fit_rates(table: DataFrame, targets: Mapping[str, float], most: float, never
 
     The total is set so that the domain ``never_drop`` (or else the corpus)
     keeps the tokens it has. Documents that belong to that domain more likely
-    than not have a rate of at least one; no rate exceeds ``most``.
+    than not have a rate of at least one; no rate exceeds ``most``. Documents that
+    belong more likely than not to a domain with target 0 have rate 0.
     """
     p, k = F.col("posterior"), len(targets)
     weights = np.array([float(w) for w in targets.values()]) / sum(targets.values())
     held = list(targets).index(never_drop) if never_drop else None
     low = F.when(p[held] >= 0.5, 1.0).otherwise(0.0) if never_drop else F.lit(0.0)
-    rate, goal = F.lit(1.0), None
+    high = F.lit(float(most))
+    for i in np.flatnonzero(weights == 0):
+        high = F.when(p[int(i)] >= 0.5, 0.0).otherwise(high)
+    rate, last = F.least(F.lit(1.0), high), None
     for _ in range(STEPS):
         at = table.select("tokens", "posterior", rate.alias("r"))
-        sums = [F.sum(F.col("r") * F.col("tokens") * p[i]) for i in range(k)]
-        curve = [F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k)]
-        found = np.array([x or 0.0 for x in at.agg(*[c.alias(f"c{i}") for i, c in enumerate(sums + curve)]).first()])
-        now, bend = found[:k], found[k:].reshape(k, k)
-        if goal is None:
-            goal = weights * (now[held] / max(weights[held], 1e-9) if never_drop else now.sum())
-        if not now.sum() or np.abs(now - goal).max() <= 1e-3 * goal.sum():
+        sums = [F.sum(r * F.col("tokens") * p[i]) for r in (F.col("r"), F.lit(1.0)) for i in range(k)]
+        now, own = np.array([x or 0.0 for x in at.agg(*[c.alias(f"c{i}") for i, c in enumerate(sums)]).first()]).reshape(2, k)
+        goal = weights * (own[held] / max(weights[held], 1e-9) if never_drop else own.sum())
+        unit = np.maximum(own, 1e-9)
+        step = (now - goal) / unit
+        if np.abs(step).max() <= 1e-3 or (last is not None and (np.abs(now - last) / unit).max() <= 1e-4) or not own.sum():
             break
-        step = np.linalg.solve(bend + np.eye(k) * 1e-3 * np.trace(bend), now - goal)
-        if np.abs(step).max() < 1e-4:
-            break
-        rate = F.least(F.greatest(rate - _dot(p, step), low), F.lit(float(most)))
+        rate, last = F.least(F.greatest(rate - _dot(p, step), low), high), now
     return rate
 
 

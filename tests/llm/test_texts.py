@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.mixing import CLEAN_FIRST, label_domains, mix
+from paddock.llm.mixing import CLEAN_FIRST, fit_rates, label_domains, mix
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.quality_rules import judge, measure
 from paddock.llm.repeated_passages import remove_repeated_passages
@@ -133,6 +133,16 @@ def test_classifier_and_mixing_on_labelled_texts(spark):
     assert sum(rates[i][0] for i in range(0, 300, 3)) < 30
 
 
+@pytest.mark.parametrize("most", [1.0, 4.0])
+def test_rare_toxic_text_is_dropped(spark, most):
+    rows = [(i, 100, [0.99, 0.005, 0.005]) for i in range(2000)] + [(i, 100, [0.05, 0.9, 0.05]) for i in range(2000, 2100)]
+    rows += [(i, 100, [0.02, 0.03, 0.95]) for i in range(2100, 2103)]
+    table = spark.createDataFrame(rows, "id INT, tokens LONG, posterior ARRAY<DOUBLE>")
+    rates = {r.id: r.rate for r in table.select("id", fit_rates(table, CLEAN_FIRST, most, "clean").alias("rate")).collect()}
+    assert [rates[i] for i in range(2100, 2103)] == [0.0] * 3
+    assert all(rates[i] >= 1 for i in range(2000)) and 0 < rates[2000] < 1
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id LONG, quality INT, toxic INT")
