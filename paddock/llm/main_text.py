@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from paddock.llm.labelled_pages import labelled_pages
 from paddock.llm.tables import map_texts
 
-#: Elements whose content is never text to read.
-SILENT = "script|style|head|noscript|template|iframe|object|svg|math|canvas|select|textarea|button|video|audio"
+#: Elements whose content is never text to read. Without an end tag only the start tag is skipped.
+SILENT = "title|noscript|noframes|template|iframe|object|svg|math|canvas|select|textarea|button|video|audio"
+#: Tags that make no node by themselves. What a head may hold is silent or empty, so a head needs no end.
+BARE = frozenset(["head", *SILENT.split("|")])
 #: Elements that run on within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: An element that opens ends open elements of these names, up to the nearest enclosing list, table or section.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPE = frozenset("html body ul ol dl table div section article main aside nav header footer form".split())
@@ -40,7 +42,9 @@ SCOPE = frozenset("html body ul ol dl table div section article main aside nav h
 PROSE = frozenset("<p> <h1> <h2> <h3> <blockquote> <pre>".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})(?=[\s/>]).*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)"
+    r"""|<(?:svg|math)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<(?P<silent>{SILENT})(?=[\s/>])[^<]*+(?:<(?!/?(?P=silent)[\s/>])[^<]*+)*+</(?P=silent)\s*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-z/!?][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
@@ -88,7 +92,7 @@ def parse(page: str) -> list[Node]:
             elif tag == "a":
                 in_link = int(not token["end"])
             continue
-        if not tag:
+        if not tag or tag in BARE:
             continue
         close_run()
         if token["end"]:

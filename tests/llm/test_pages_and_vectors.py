@@ -44,6 +44,23 @@ def test_main_text_of_odd_pages():
     assert [main_text(x, model) for x in (None, "", "<", "<!-- x", "<article><p>cut &am")] == ["", "", "", "", "cut &am"]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><meta charset=utf-8><title>T</title><script>var t='<p>x</p></head>'</script><body>",
+        "<head><title>T</title>",
+        '<head></head><body><svg class="a>b" width="5"/>',
+        "<head></head><body><math />",
+        "<head></head><body><svg><svg><title/></svg></svg>",
+        "<head></head><body><svg>",
+        "<head></head><body><button>",
+    ],
+)
+def test_main_text_after_silent_elements_without_end(start):
+    page = f"<html>{start}<article><h1>Head</h1><p>One two three.</p><p>Four five.</p></article><svg><text>no</text></svg></body></html>"
+    assert main_text(page, train(labelled_pages())) == "Head\nOne two three.\nFour five."
+
+
 def test_main_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "<article><h1>Hi</h1><p>A story.</p></article>", "t")], "page_id LONG, html STRING, text STRING")
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).select("row.page_id", "text", "n_chars").collect()}
