@@ -24,9 +24,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of near duplicates: that with the smallest id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every class of near duplicates: that with the smallest id. Rows that share an id are told apart."""
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "class_id")
+    named = stored(classes.join(rows.select("row_key", "doc_id"), "row_key"), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first")
+    dropped = named.join(named.groupBy("class_id").agg(first), "class_id").where("row_key != first").select("row_key")
+    return rows.join(stored(dropped, "dropped"), "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

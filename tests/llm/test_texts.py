@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_class
 from paddock.llm.mixing import CLEAN_FIRST, fit_rates, label_domains, mix
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.quality_rules import judge, measure
@@ -86,6 +87,13 @@ def test_large_families_lose_no_link_away_from_their_centre(spark):
     assert {i: r.class_id for i, r in got.items()} == _classes(rows)
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(80)) for w in ("a", "b", "c"))
+    rows = [(7, one), (3, one), (7, two), (5, three), (5, three), (None, two)]
+    got = keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id LONG, text STRING"), "").collect()
+    assert sorted(map(tuple, got)) == [(3, one), (5, three), (7, two)]
+
+
 def test_repeated_passages_match_brute_force(docs):
     rows = sorted((r.doc_id, r.text) for r in docs.collect())
     first = {}
