@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import map_texts
+from paddock.llm.tables import map_texts, stored
 from paddock.llm.words import U, mix, split_words, window_hashes, window_starts, word_hashes
 
 #: Indicator features: runs of three bytes, words and pairs of equal neighbours are hashed; 16 more tell how much of the text repeats.
 HASHED = 1 << 16
 FEATURES = 2 * HASHED + 16
-#: Labelled documents that a classifier is fitted to, at most.
+#: Labelled documents that a classifier is fitted to, at most, and the most features that they have in all.
 TRAINING_ROWS = 8000
+TRAINING_FEATURES = 20_000_000
 
 
 class Model(NamedTuple):
@@ -37,15 +38,18 @@ class Model(NamedTuple):
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur in each text, each once: the text's number and the feature's, in order."""
+    """The features that occur in each text, each once: the text's number and the feature's, in order.
+
+    Memory follows the bytes of the texts, however many texts they are.
+    """
     w = split_words(texts)
-    n, flags = len(texts), np.zeros((len(texts), FEATURES), bool)
+    n = len(texts)
     code = w.data[:-2].astype(np.uint32) | w.data[1:-1].astype(np.uint32) << 8 | w.data[2:].astype(np.uint32) << 16
     owner = np.repeat(np.arange(n), np.diff(w.text_at))
     same = owner[:-2] == owner[2:]
-    flags[owner[:-2][same], (code[same] * np.uint32(2654435761)) >> np.uint32(16)] = True
+    letters = owner[:-2][same] * FEATURES + ((code[same] * np.uint32(2654435761)) >> np.uint32(16))
     hashes, owner = word_hashes(w), w.owner()
-    flags[owner, HASHED + (hashes >> U(48)).astype(np.int64)] = True
+    words = owner * FEATURES + HASHED + (hashes >> U(48)).astype(np.int64)
 
     at, place = window_starts(w.first, 2)
     pairs = window_hashes(hashes, 2)[at] ^ mix(place.astype(U) + U(1))
@@ -54,8 +58,11 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     fresh = np.bincount(place[order][first], minlength=n)
     count = np.bincount(place, minlength=n)
     level = np.where(count > 0, 15 - (15 * fresh) // np.maximum(count, 1), 0)
-    flags[:, 2 * HASHED :] = np.arange(16) <= level[:, None]
-    return np.nonzero(flags)
+    repeats = np.repeat(np.arange(n) * FEATURES + 2 * HASHED, level + 1)
+    repeats += np.arange(len(repeats)) - np.repeat(np.cumsum(level + 1) - level - 1, level + 1)
+    found = np.sort(np.concatenate([letters, words, repeats]))
+    found = found[np.diff(found, prepend=-1) > 0]
+    return found // FEATURES, found % FEATURES
 
 
 def _fit_margin(x: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, passes: int, cost: float) -> tuple[np.ndarray, float]:
@@ -111,22 +118,29 @@ def fit(x: list[np.ndarray], label: np.ndarray, passes: int = 12, cost: float =
     return Model(weight, bias, max(0.0, slope) / scale, shift)
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, rows: int = TRAINING_ROWS) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of at most ``rows`` labelled documents, chosen by a hash of their ids.
+def training_texts(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, rows: int = TRAINING_ROWS, features: int = TRAINING_FEATURES
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and labels of at most ``rows`` labelled documents with at most ``features`` features, chosen by a hash of their ids.
 
     ``labels`` has columns ``id`` and ``label``. The chosen ids are broadcast:
     there are never more of them than ``rows``.
     """
     chosen = labels.where("id is not null and label is not null").groupBy("id").agg(F.min("label").alias("label"))
     chosen = F.broadcast(chosen.orderBy(F.xxhash64("id"), "id").limit(rows))
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("label", "id", "text")
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("label", F.xxhash64("id").alias("nth"), "id", "text")
 
-    def features(texts: pa.Array) -> list[pa.Array]:
+    def listed(texts: pa.Array) -> list[pa.Array]:
         text, feature = indicators(texts)
         ends = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int32)))]
 
-    table = map_texts(found, features, "features array<int>", keep=["label", "id"]).orderBy("row.id").toArrow()
+    table = stored(map_texts(found, listed, "features array<int>", keep=["label", "nth", "id"]), "training")
+    sizes = table.select("row.nth", F.size("features").alias("size")).orderBy("nth").toArrow()
+    taken = int(np.searchsorted(np.cumsum(sizes.column("size").to_numpy()), features, "right"))
+    if taken < sizes.num_rows:
+        table = table.where(F.col("row.nth") < sizes.column("nth")[taken].as_py())
+    table = table.orderBy("row.id").toArrow()
     lists = table.column("features").combine_chunks()
     ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
     label = np.array([r["label"] for r in table.column("row").to_pylist()])

@@ -54,9 +54,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, at - at[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, between: np.ndarray = IS_SPACE) -> Words:
+    """The words of each text; ``between`` marks the bytes that separate words, ASCII white space by default."""
     data, at = text_bytes(texts)
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
