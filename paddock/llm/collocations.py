@@ -3,8 +3,12 @@
 The relation of phrases of k words holds where each of them occurs. Two phrases at
 neighbouring places of one piece of text overlap in all but a word, so merging the
 sorted relation with itself, one place on, gives the phrases of k + 1 words. These
-are counted as groups, and only the occurrences of frequent groups go on to the
-next length. The first merge, of single words, happens while the texts are read.
+are counted as groups, and only the occurrences of frequent groups are stored for
+the next length. The texts themselves are the relation of single words.
+
+Only counts are shuffled. The occurrences learn which groups are frequent from a
+bitmap of bounded size. Its false hits cost time but change nothing: no phrase is
+more frequent than its parts, so the next count drops what should not be there.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,6 +30,8 @@ LEAST_COUNT = 30
 #: A phrase goes if a longer one covers this share of its occurrences, in percent.
 COVERED_PERCENT = 80
 PER_LANGUAGE = 2000
+#: Most bits of the bitmap of frequent phrases (32 MB); it has 16 for each phrase up to there.
+FILTER_BITS = 1 << 28
 #: The best phrases of a language are picked from ever fewer groups of phrases, so no task sorts them all.
 PICKING_GROUPS = (1024, 16, 1)
 
@@ -69,20 +74,84 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([_long(ids[one]), langs, pa.array(words, pa.binary()).cast(pa.string()), pa.array(n)], ["id", "lang", "phrase", "n"])
 
 
+def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The id of the phrase that two overlapping ones make."""
+    return mix(left) ^ right
+
+
+def _groups(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    one, n = _distinct(_pair(left, right))
+    return pa.RecordBatch.from_arrays([_long(left[one]), _long(right[one]), pa.array(n)], ["left", "right", "n"])
+
+
 def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in pieces(batches):
         _, ids, at = _read(b)
-        one, n = _distinct(mix(ids[at]) ^ ids[at + 1])
-        yield pa.RecordBatch.from_arrays([_long(ids[at[one]]), _long(ids[at[one] + 1]), pa.array(n)], ["left", "right", "n"])
+        yield _groups(ids[at], ids[at + 1])
 
 
-def _place_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of neighbouring words with its place. A chunk is a few texts, named alike whenever the task runs again."""
-    chunk = TaskContext.get().partitionId() << 32
-    for b in pieces(batches):
-        chunk += 1
-        _, ids, at = _read(b)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), chunk)), pa.array(at), _long(ids[at]), _long(ids[at + 1])], ["chunk", "at", "left", "right"])
+def _name_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        left, right = (b.column(c).to_numpy().view(U) for c in ("left", "right"))
+        yield b.add_column(0, "id", _long(_pair(left, right)))
+
+
+class Marked:
+    """Which phrases are frequent, as a bitmap of their ids that every task gets a copy of."""
+
+    def __init__(self, phrases: DataFrame, most_bits: int = FILTER_BITS) -> None:
+        self.bits = min(most_bits, 1 << max(16, (16 * phrases.count()).bit_length()))
+        place = F.col("id").bitwiseAND(self.bits - 1)
+        set_bits = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("word"))
+        found, words = set_bits.toArrow(), np.zeros(self.bits // 64, np.int64)
+        words[found.column("at").to_numpy()] = found.column("word").to_numpy()
+        self.words = phrases.sparkSession.sparkContext.broadcast(words.view(U))
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        place = ids & U(self.bits - 1)
+        return (self.words.value[(place >> U(6)).astype(np.int64)] >> (place & U(63))) & U(1) == 1
+
+
+def _places(row: np.ndarray, at: np.ndarray, ids: np.ndarray, rows: int) -> pa.RecordBatch:
+    ends = pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(at.astype(np.int32))), pa.ListArray.from_arrays(ends, _long(ids))], ["at", "ids"])
+
+
+def _place_pairs(marked: Marked):
+    """The places of frequent pairs of words, one row for a few texts."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches):
+            _, ids, at = _read(b)
+            pair = _pair(ids[at], ids[at + 1])
+            kept = marked(pair)
+            yield _places(np.zeros(kept.sum(), np.int64), at[kept], pair[kept], 1)
+
+    return run
+
+
+def _merge(b: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring places of a relation: their row, the first place, and the phrases at both."""
+    at, ids = b.column("at").flatten().to_numpy(), b.column("ids").flatten().to_numpy().view(U)
+    row = np.repeat(np.arange(b.num_rows), b.column("at").value_lengths().to_numpy())
+    next_to = np.flatnonzero((np.diff(at) == 1) & (np.diff(row) == 0))
+    return row[next_to], at[next_to], ids[next_to], ids[next_to + 1]
+
+
+def _count_longer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        yield _groups(*_merge(b)[2:])
+
+
+def _place_longer(marked: Marked):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            row, at, left, right = _merge(b)
+            ids = _pair(left, right)
+            kept = marked(ids)
+            yield _places(row[kept], at[kept], ids[kept], b.num_rows)
+
+    return run
 
 
 def _frequent(counts: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
@@ -93,21 +162,11 @@ def _frequent(counts: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
     two parts that a cut after k words makes.
     """
     groups = stored(counts.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "groups")
+    groups = groups.mapInArrow(_name_groups, "id long, left long, right long, n long")
     left = shorter.select(F.col("id").alias("left"), "lang", "phrase", F.array_append("heads", F.col("n")).alias("heads"))
     right = shorter.select(F.col("id").alias("right"), "last", F.array_prepend("tails", F.col("n")).alias("tails"))
     named = groups.join(left, "left").join(right, "right")
-    phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
-    return stored(named.select(F.monotonically_increasing_id().alias("id"), "left", "right", "lang", phrase, "last", "n", "heads", "tails"), "phrases")
-
-
-def _longer(places: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The places of phrases one word longer than the frequent ones of ``phrases``, whose places are among ``places``."""
-    kept = places.join(phrases.select("left", "right", "id"), ["left", "right"]).select("chunk", "at", "id")
-    following = Window.partitionBy("chunk").orderBy("at")
-    merged = kept.select(
-        "chunk", "at", F.col("id").alias("left"), F.when(F.lead("at").over(following) == F.col("at") + 1, F.lead("id").over(following)).alias("right")
-    )
-    return stored(merged.where("right is not null"), "places")
+    return stored(named.select("id", "left", "right", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n", "heads", "tails"), "phrases")
 
 
 def _score(phrases: DataFrame) -> DataFrame:
@@ -150,11 +209,13 @@ def collocations(
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
     none = F.array().cast("array<long>")
     found = [counted.where(F.col("n") >= least).select("id", "lang", "phrase", F.col("phrase").alias("last"), "n", none.alias("heads"), none.alias("tails"))]
-    found.append(_frequent(texts.mapInArrow(_count_pairs, "left long, right long, n long"), found[0], least))
-    places = texts.mapInArrow(_place_pairs, "chunk long, at long, left long, right long")
+    counts, relation = "left long, right long, n long", "at array<int>, ids array<long>"
+    found.append(_frequent(texts.mapInArrow(_count_pairs, counts), found[0], least))
+    places = None
     while len(found) < words:
-        places = _longer(places, found[-1])
-        found.append(_frequent(places.withColumn("n", F.lit(1)), found[-1], least))
+        marked = Marked(found[-1])
+        places = stored(places.mapInArrow(_place_longer(marked), relation) if places else texts.mapInArrow(_place_pairs(marked), relation), "places")
+        found.append(_frequent(places.mapInArrow(_count_longer, counts), found[-1], least))
 
     scored = []
     for phrases, longer in zip(found[1:], [*found[2:], None], strict=True):
