@@ -13,13 +13,18 @@ return it as stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
+from paddock.plans import race_flow as FL
 from paddock.plans import records as RC
+from paddock.plans import refresh as RF
 from paddock.plans import reports as RP
 from paddock.plans import standings as ST
-from paddock.plans.race_results import RaceTables
+from paddock.plans import strengths as SG
+from paddock.plans import titles as TI
+from paddock.plans.race_results import RACE_RESULTS_SQL, RaceTables
 from paddock.plans.race_results import build_race_results as _build
 from paddock.plans.race_results import race_results as _race_results
 from paddock.plans.race_results import races_with_circuits as _races_with_circuits
@@ -338,22 +343,32 @@ TEAM_SEASON_REPORT_SQL = RP.team_season_report_sql(REPORT_YEAR)
 # --- clean records and cross-checks -------------------------------------------
 
 
-def official_results(spark, folder):
-    """Write the official results and, beside them, the versions in quarantine; return the official ones as stored."""
-    zones = _zones(spark, "official-results")
+def official_results(spark: SparkSession, folder: str, zones: Zones | None = None) -> DataFrame:
+    """Write the official results and, beside them, the versions in quarantine; return the official ones as stored.
+
+    Both tables replace their earlier copies in the processed zone of ``zones``; without it they go to a fresh work folder.
+    """
+    zones = zones or _zones(spark, "official-results")
     classified = store_scratch(RC.classify_results(_raw(spark, folder, "results")), "result-versions")
     write_overwrite(RC.contradictory_results(classified), zones.processed_path("results_quarantine"))
     write_overwrite(RC.official_results(classified), path := zones.processed_path("official_results"))
     return spark.read.parquet(path)
 
 
-def circuit_history(spark, folder):
-    """Write every version of every circuit with the dates between which it held, and return it as stored."""
-    path = _zones(spark, "circuit-history").processed_path("circuit_history")
+def circuit_history(spark: SparkSession, folder: str, zones: Zones | None = None) -> DataFrame:
+    """Write every version of every circuit with the dates between which it held, and return it as stored.
+
+    The table replaces its earlier copy in the processed zone of ``zones``; without it, it goes to a fresh work folder.
+    """
+    path = (zones or _zones(spark, "circuit-history")).processed_path("circuit_history")
     write_overwrite(RC.circuit_history(_raw(spark, folder, "circuit_snapshots")), path)
     return spark.read.parquet(path)
 
 
+def _official(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.official_results(RC.classify_results(_raw(spark, folder, "results")))
+
+
 def race_feed_reconciliation(spark, folder):
     """Calendar, results, laps, pit stops and qualifying held against each other, race by race."""
     return RC.race_feed_reconciliation(*[_raw(spark, folder, t) for t in ("races", "results", "lap_times", "pit_stops", "qualifying")])
@@ -361,15 +376,70 @@ def race_feed_reconciliation(spark, folder):
 
 def race_gaps_by_lap(spark, folder):
     """Race time and gap to the quickest driver after every lap."""
-    return RC.race_gaps_by_lap(_raw(spark, folder, "lap_times"))
+    return RC.race_gaps_by_lap(RC.lap_milliseconds(_raw(spark, folder, "lap_times")))
 
 
 def teammate_head_to_head(spark, folder):
     """How often each driver finished ahead of each teammate, per season and team, over the official results."""
-    official = RC.official_results(RC.classify_results(_raw(spark, folder, "results")))
-    return RC.teammate_head_to_head(official, _raw(spark, folder, "races"))
+    return RC.teammate_head_to_head(_official(spark, folder), _raw(spark, folder, "races"))
 
 
 def driver_age_at_race(spark, folder):
     """Every race entry with the driver's age on race day."""
     return RC.driver_age_at_race(*[_raw(spark, folder, t) for t in ("results", "races", "drivers")])
+
+
+def merge_circuit_snapshot(spark: SparkSession, folder: str, zones: Zones | None = None) -> DataFrame:
+    """Apply the dated circuit snapshots to a stored history one by one, as they would be delivered, and return the newest history."""
+    zones, snapshots = zones or _zones(spark, "circuit-deliveries"), _raw(spark, folder, "circuit_snapshots")
+    history = spark.createDataFrame([], RC.circuit_history(snapshots).schema)
+    for row in snapshots.select("file_date").distinct().orderBy("file_date").collect():
+        history = RF.apply_circuit_snapshot(spark, zones, snapshots.where(F.col("file_date") == F.lit(row.file_date)), row.file_date)
+    return history
+
+
+# --- how races and seasons unfold ----------------------------------------------
+
+
+def position_at_pit_stop(spark, folder):
+    """Running order before and after every pit stop, and the places that it cost."""
+    return FL.position_at_pit_stop(_raw(spark, folder, "pit_stops"), _raw(spark, folder, "lap_times"))
+
+
+def race_stints(spark, folder):
+    """Each driver's race in stints between pit stops."""
+    return FL.race_stints(_raw(spark, folder, "lap_times"), _raw(spark, folder, "pit_stops"))
+
+
+def lap_record_history(spark, folder):
+    """Every lap record ever set at each circuit, who set it and when it was beaten."""
+    return FL.lap_record_history(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
+
+
+def drivers_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of the drivers per season, then answer every range of seasons from the summaries."""
+    sketches = FL.season_driver_sketches(_raw(spark, folder, "lap_times"), _raw(spark, folder, "races"))
+    return FL.drivers_in_any_period(store_scratch(sketches, "season-drivers"))
+
+
+def title_decided_round(spark, folder):
+    """The round after which each season's champion could no longer be caught."""
+    return TI.title_decided_round(_official(spark, folder), _raw(spark, folder, "races"))
+
+
+def points_rollup(spark, folder):
+    """Points of every team and season, every season and all time, in one pass."""
+    return TI.points_rollup(_rr(spark, folder))
+
+
+def podium_forecast(spark, folder):
+    """How likely each qualified driver is to reach the podium, learned from earlier seasons."""
+    return TI.podium_forecast(_raw(spark, folder, "qualifying"), _official(spark, folder), _raw(spark, folder, "races"))
+
+
+def driver_strength(spark, folder):
+    """One strength for every driver, from who finished ahead of whom in the official results."""
+    return SG.driver_strength(_official(spark, folder))
+
+
+POINTS_ROLLUP_SQL = TI.points_rollup_sql(RACE_RESULTS_SQL)

@@ -56,6 +56,12 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     _write_partitioned_layout(partition_layout(df, keys), path, keys, "overwrite")
 
 
+def replace_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace only those partitions of a stored dataset that ``df`` has rows for; the files of all others stay as they are."""
+    out = partition_layout(df, keys).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("partitionOverwriteMode", "dynamic")
+    out.parquet(path, mode="overwrite", partitionBy=list(keys))
+
+
 def write_new(df: DataFrame, path: str) -> None:
     """Create a dataset; fail with an 'already exists' error if anything is at ``path``."""
     df.write.parquet(path, mode="errorifexists")

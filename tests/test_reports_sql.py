@@ -7,9 +7,11 @@ import pytest
 import paddock.jobs as J
 from paddock.plans import laps as L
 from paddock.plans import quality as Q
+from paddock.plans import race_flow as FL
 from paddock.plans import records as RC
 from paddock.plans import reports as RP
 from paddock.plans import standings as ST
+from paddock.plans import titles as TI
 from paddock.plans.race_results import RACES_WITH_CIRCUITS_SQL
 
 from sqlcheck import assert_same, connect
@@ -21,6 +23,12 @@ CASES = {
     "race_gaps_by_lap": RC.RACE_GAPS_BY_LAP_SQL,
     "teammate_head_to_head": RC.TEAMMATE_HEAD_TO_HEAD_SQL,
     "driver_age_at_race": RC.DRIVER_AGE_AT_RACE_SQL,
+    "merge_circuit_snapshot": RC.CIRCUIT_HISTORY_SQL,
+    "position_at_pit_stop": FL.POSITION_AT_PIT_STOP_SQL,
+    "race_stints": FL.RACE_STINTS_SQL,
+    "lap_record_history": FL.LAP_RECORD_HISTORY_SQL,
+    "title_decided_round": TI.TITLE_DECIDED_ROUND_SQL,
+    "points_rollup": J.POINTS_ROLLUP_SQL,
     "snapshot_changes": Q.SNAPSHOT_CHANGES_SQL,
     "orphan_results": Q.ORPHAN_RESULTS_SQL,
     "duplicate_results": Q.DUPLICATE_RESULTS_SQL,
