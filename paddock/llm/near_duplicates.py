@@ -27,11 +27,8 @@ COORDINATES = 256
 BAND_ROWS = 8
 #: Darts thrown for each coordinate at least; e^-7 of the coordinates stay empty, and their bands are left out.
 DARTS = 7
-#: Up to this many texts in a bucket are compared pair by pair at once; more are first compared with the bucket's most
-#: central text, then those that this leaves in different classes with each other.
-PAIRWISE = 24
-#: The most texts of a bucket, on each side, that one task compares by their sketches.
-TILE = 2048
+#: The most texts of a bucket, on each side, that one task compares with each other.
+TILE = 512
 
 _HEIGHTS = np.concatenate([[0.0, 0.25, 1.0], np.arange(2.0, COORDINATES * DARTS + 2, 2)])
 _STEPS = np.unique(np.diff(_HEIGHTS))
@@ -92,28 +89,22 @@ def signatures(units: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return lowest.reshape(texts, COORDINATES)
 
 
-def bands(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """For each text a list of bucket keys, one for each band of coordinates (none without words), and a sketch.
-
-    The sketch has one byte for each coordinate, drawn from its lowest dart.
-    """
+def bands(texts: pa.Array) -> pa.Array:
+    """For each text a list of bucket keys, one for each band of coordinates (none without words)."""
     units, owner = shingles(texts)
-    lowest = signatures(units, owner, len(texts))
-    sketch = (mix(lowest.view(U)) >> U(56)).astype(np.uint8)
-    lowest = lowest.reshape(len(texts), -1, BAND_ROWS)
+    lowest = signatures(units, owner, len(texts)).reshape(len(texts), -1, BAND_ROWS)
     count = lowest.shape[1]
     keys = np.repeat(mix(np.arange(1, count + 1, dtype=U))[None, :], len(texts), 0)
     for row in range(BAND_ROWS):
         keys = mix(keys ^ lowest[:, :, row].view(U))
     full = np.isfinite(lowest).all(axis=2)
     ends = np.concatenate([[0], np.cumsum(full.sum(axis=1))])
-    keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[full].view(np.int64)))
-    return keys, pa.array([row.tobytes() for row in sketch], pa.binary())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[full].view(np.int64)))
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in pieces(batches):
-        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("copy"), *bands(b.column("text"))], ["id", "copy", "bands", "sketch"])
+        yield pa.RecordBatch.from_arrays([b.column("id"), b.column("doc_id"), bands(b.column("text"))], ["id", "doc_id", "bands"])
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,76 +130,86 @@ def _alike(threshold: float):
     return compare
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity, counted exactly, reaches the threshold."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, "id long, units binary"), "shingles")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("units").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("units").alias("y")), "b"
-    )
-    return both.select("a", "b", "x", "y").mapInArrow(_alike(threshold), "a long, b long")
+def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The five-word runs of the wanted texts: ``id``, ``units``."""
+    return stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_shingle_sets, "id long, units binary"), "shingles")
 
 
-def _first_pairs(members: DataFrame) -> DataFrame:
-    """Pairs to compare first: all pairs of a small bucket, and each text of a large one with its most central text.
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each text of a bucket with the bucket's most central text.
 
-    The most central text is the one that shares the most places in buckets with
-    others; in a family of edited copies that is the text they were made from.
+    That is the text which shares the most places in buckets with others; in a
+    family of edited copies it is the text they were made from.
     """
     central = stored(members.groupBy("id").agg(F.sum("n").alias("central")), "central")
     placed = stored(members.join(central, "id"), "placed")
-    small = placed.where(F.col("n") <= PAIRWISE).select("bucket", "id")
-    pairs = small.select("bucket", F.col("id").alias("b")).join(small.select("bucket", F.col("id").alias("a")), "bucket").where("a > b")
-    large = placed.where(F.col("n") > PAIRWISE)
-    hubs = stored(large.groupBy("bucket").agg(F.max(F.struct("central", -F.col("id"))).alias("top")), "hubs")
-    starred = large.join(hubs.select("bucket", (-F.col("top.col2")).alias("b")), "bucket").where("id <> b")
-    return pairs.select("a", "b").unionByName(starred.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))).distinct()
+    hubs = stored(placed.groupBy("bucket").agg(F.max(F.struct("central", -F.col("id"))).alias("top")), "hubs")
+    starred = placed.select("bucket", "id").join(hubs.select("bucket", (-F.col("top.col2")).alias("b")), "bucket").where("id <> b")
+    return starred.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
 
 
-def _resembling(threshold: float):
-    """Pairs of an asked text and another of the group that are in different classes and agree in enough coordinates.
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose weighted Jaccard similarity, counted exactly, reaches the threshold."""
+    sets = _sets(texts, stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared"))
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("units").alias("x")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("units").alias("y")), "b"
+    )
+    return both.select("a", "b", "x", "y").mapInArrow(_alike(threshold), "a long, b long")
 
-    Texts at the threshold agree in a share of coordinates that spreads around
-    it; four standard deviations below lose one such pair in 30,000.
-    """
-    least = COORDINATES * threshold - 4 * (COORDINATES * threshold * (1 - threshold)) ** 0.5
+
+def _joining(threshold: float):
+    """Links between asked texts and the others of a tile that join two classes; at most one for each text and class."""
 
     def run(group: pa.Table) -> pa.Table:
-        ids, classes = group.column("id").to_numpy(), group.column("class").to_numpy()
-        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        asked = group.column("asked").to_numpy()
-        others = np.flatnonzero(~asked)
-        pairs = [np.zeros((2, 0), np.int64)]
+        ids, classes, asked = (group.column(c).to_numpy() for c in ("id", "class", "asked"))
+        units = [np.frombuffer(x.as_buffer(), U) for x in group.column("units").combine_chunks()]
+        size = np.array([len(u) for u in units])
+        order = np.argsort(every := np.concatenate(units), kind="stable")
+        code = np.empty(len(every), np.int64)
+        code[order] = np.cumsum(np.diff(every[order], prepend=every[order[:1]]) != 0)
+        at, held, links = np.cumsum(size) - size, np.zeros(len(every), bool), []
+        classes, others = classes.copy(), np.flatnonzero(~asked)
+        listed = np.concatenate([code[at[j] : at[j] + size[j]] for j in others]) if len(others) else code[:0]
+        starts = np.cumsum(size[others]) - size[others]
         for i in np.flatnonzero(asked):
-            like = others[(np.count_nonzero(sketch[others] == sketch[i], axis=1) >= least) & (classes[others] != classes[i])]
-            pairs.append(np.stack([np.maximum(ids[like], ids[i]), np.minimum(ids[like], ids[i])]))
-        a, b = np.concatenate(pairs, axis=1)
+            if not len(others) or (classes[others] == classes[i]).all():
+                continue
+            mine = code[at[i] : at[i] + size[i]]
+            held[mine] = True
+            both = np.add.reduceat(held[listed], starts, dtype=np.int64)
+            held[mine] = False
+            like = others[(both >= threshold * (size[i] + size[others] - both) - 1e-9) & (classes[others] != classes[i])]
+            for old, j in zip(*np.unique(classes[like], return_index=True), strict=True):
+                links.append((ids[i], ids[like[j]]))
+                classes[classes == old] = classes[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     return run
 
 
-def _open_pairs(members: DataFrame, found: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a large bucket that are still in different classes and may be similar.
+def _open_links(members: DataFrame, found: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links that the most central text of a bucket has not shown.
 
     Only the texts outside a bucket's largest class are held against the others,
     tile by tile. Where the most central text has linked the whole bucket,
-    nothing is left to do.
+    nothing is left to do; a bucket of two texts never has anything left.
     """
-    large = members.where(F.col("n") > PAIRWISE).join(found, F.col("id") == F.col("node"), "left")
-    large = stored(large.select("bucket", "id", F.coalesce("component", "id").alias("class")), "classed")
-    sizes = large.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    classed = members.where("n > 2").join(found, F.col("id") == F.col("node"), "left")
+    classed = stored(classed.select("bucket", "id", F.coalesce("component", "id").alias("class")), "classed")
+    sizes = classed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
     split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
     split = stored(
         split.select("bucket", F.col("top.class").alias("main"), F.ceil((F.col("n") - F.col("top.n")) / TILE).alias("ones"), F.ceil(F.col("n") / TILE).alias("twos")),
         "split",
     )
-    mixed = stored(large.join(split, "bucket").join(sketches, "id"), "mixed")
+    mixed = stored(classed.join(split, "bucket"), "mixed")
     tiles = lambda count: F.explode(F.sequence(F.lit(1).cast("long"), count))
     tile = lambda count: 1 + F.pmod(F.xxhash64("id"), F.col(count))
-    asked = mixed.where(F.col("class") != F.col("main")).select("bucket", tile("ones").alias("one"), tiles(F.col("twos")).alias("two"), F.lit(True).alias("asked"), "id", "class", "sketch")
-    others = mixed.select("bucket", tiles(F.col("ones")).alias("one"), tile("twos").alias("two"), F.lit(False).alias("asked"), "id", "class", "sketch")
-    return asked.unionByName(others).groupBy("bucket", "one", "two").applyInArrow(_resembling(threshold), "a long, b long").distinct()
+    asked = mixed.where(F.col("class") != F.col("main")).select("bucket", tile("ones").alias("one"), tiles(F.col("twos")).alias("two"), F.lit(True).alias("asked"), "id", "class")
+    others = mixed.select("bucket", tiles(F.col("ones")).alias("one"), tile("twos").alias("two"), F.lit(False).alias("asked"), "id", "class")
+    sets = _sets(texts, stored(mixed.select("id").distinct(), "compared"))
+    return asked.unionByName(others).join(sets, "id").groupBy("bucket", "one", "two").applyInArrow(_joining(threshold), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,27 +219,25 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, id_col: str
     have a weighted Jaccard similarity of ``threshold`` or more; ``class_id`` is
     its smallest id and ``kept`` marks that document. Equal texts, empty ones
     included, are always one class. A null text is alone in its class. Rows with
-    a null id come back with a null class and are kept. Repeated ids are treated
-    as separate rows that share an id.
+    a null id come back with a null class and are kept. Rows that share an id are
+    classed by their own texts. Texts are told apart by 64-bit fingerprints, which
+    may mix up one pair among some billions of texts.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    named = texts.where("id is not null and text is not null")
-    signed = stored(
-        named.select("id", F.unhex(F.md5("text")).alias("copy"), "text").mapInArrow(_sign, "id long, copy binary, bands array<long>, sketch binary"), "signed"
-    )
-    firsts = stored(signed.groupBy("copy").agg(F.min("id").alias("first")), "firsts")
-    distinct = signed.join(firsts, (signed["copy"] == firsts["copy"]) & (signed["id"] == firsts["first"]), "left_semi")
-    places = stored(distinct.select("id", F.explode("bands").alias("bucket")).distinct(), "places")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    named = texts.where("doc_id is not null and text is not null").select(F.xxhash64("text").alias("id"), "doc_id", "text")
+    signed = stored(named.mapInArrow(_sign, "id long, doc_id long, bands array<long>"), "signed")
+    firsts = stored(signed.groupBy("id").agg(F.min("doc_id").alias("doc_id")), "firsts")
+    places = stored(signed.join(firsts, ["id", "doc_id"], "left_semi").select("id", F.explode("bands").alias("bucket")).distinct(), "places")
     shared = stored(places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
     members = stored(places.join(shared, "bucket"), "members")
-    links = stored(_similar(stored(_first_pairs(members), "pairs"), named, threshold), "links")
-    more = _similar(stored(_open_pairs(members, components(links), distinct.select("id", "sketch"), threshold), "open"), named, threshold)
-    found = components(links.unionByName(more))
-    classes = stored(
-        firsts.join(found, F.col("first") == F.col("node"), "left").select("copy", F.coalesce("component", "first").alias("class_id")), "classes"
-    )
-    grouped = signed.select("id", "copy").join(classes, "copy").select("id", "class_id")
-    alone = texts.where("id is null or text is null").select("id", F.col("id").alias("class_id"))
-    return grouped.unionByName(alone).select(
-        F.col("id").alias("doc_id"), "class_id", F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept")
-    )
+    links = stored(_similar(stored(_central_pairs(members), "pairs"), named, threshold), "links")
+    found = components(links)
+    known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    found = components(known.unionByName(_open_links(members, found, named, threshold)))
+    node = firsts.join(found, F.col("id") == F.col("node"), "left").select("id", "doc_id", F.coalesce("component", "id").alias("component"))
+    node = stored(node, "nodes")
+    smallest = node.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    classes = stored(node.join(smallest, "component").select("id", "class_id"), "classes")
+    grouped = signed.select("id", "doc_id").join(classes, "id").select("doc_id", "class_id")
+    alone = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))
+    return grouped.unionByName(alone).select("doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept"))
