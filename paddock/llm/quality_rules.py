@@ -1,10 +1,12 @@
 """Quality rules that vote, weighed by how reliable each one turns out to be.
 
-Every rule looks at one property of a text and votes to accept it, to reject it
-or not at all. Nobody says which texts are good: expectation-maximisation finds
-the share of good texts and the accuracy of every rule under which the votes of
-the whole corpus are likeliest. A text is kept if its posterior probability of
-being good reaches one half, so a single false alarm does not reject it.
+Every rule looks for one kind of fault. It votes to reject a text that has it and
+abstains otherwise. Nobody says which texts are good: expectation-maximisation finds
+the share of good texts, the share of each kind of fault and how often every rule
+votes on each of them, so that the votes of the whole corpus are likeliest. All it
+is told is that a rule rejects few good texts. A text is kept if its posterior
+probability of being good reaches one half, so a false alarm of a rule that has
+proved unreliable does not reject it.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from paddock.llm.words import U, Words, mix, split_words, window_hashes, window_
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
 MIN_WORDS = 50
+#: The largest share of good texts that a rule may reject by mistake.
+FALSE_ALARMS = 0.01
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CAPITAL = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 _LETTER = _CAPITAL | np.isin(np.arange(256), np.arange(ord("a"), ord("z") + 1))
@@ -76,60 +80,58 @@ def measure(docs: DataFrame, text_col: str = "text", keep: list[str] | None = No
     return map_texts(docs, count_texts, ", ".join(f"{c} long" for c in COUNTS), text_col, keep)
 
 
-def _vote(value: Column, good: float, bad: float) -> Column:
-    """2 (accept) up to ``good``, 1 (reject) from ``bad`` on, 0 (no vote) between them and for unknown values."""
-    return F.when(value <= good, 2).when(value >= bad, 1).otherwise(0)
-
-
 def rules() -> dict[str, Column]:
+    """Whether each rule votes to reject; a rule abstains where its count says nothing, as in a text without letters."""
     words, long = F.nullif(F.col("n_words"), F.lit(0)), F.col("word_chars") / F.nullif(F.col("n_words"), F.lit(0))
-    return {
-        "few_symbols": _vote(F.col("n_symbols") / words, 0.02, 0.1),
-        "few_repeated_words": _vote(F.col("n_repeat_words") / words, 0.1, 0.3),
-        "few_repeated_lines": _vote(F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0)), 0.1, 0.3),
-        "few_capitals": _vote(F.col("n_capitals") / F.nullif(F.col("n_letters"), F.lit(0)), 0.15, 0.4),
-        "usual_word_length": _vote(F.abs(long - 6), 2.5, 4.0),
-        "long_enough": _vote(-F.col("n_words"), -MIN_WORDS, -MIN_WORDS / 2),
+    found = {
+        "many_symbols": F.col("n_symbols") / words >= 0.1,
+        "repeated_words": F.col("n_repeat_words") / words >= 0.3,
+        "repeated_lines": F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0)) >= 0.3,
+        "many_capitals": F.col("n_capitals") / F.nullif(F.col("n_letters"), F.lit(0)) >= 0.4,
+        "unusual_word_length": F.abs(long - 6) >= 4.0,
+        "very_short": F.col("n_words") <= MIN_WORDS / 2,
     }
+    return {name: F.coalesce(vote, F.lit(False)) for name, vote in found.items()}
 
 
-def fit_rules(patterns: np.ndarray, weight: np.ndarray, rounds: int = 100) -> np.ndarray:
+def fit_rules(votes: np.ndarray, weight: np.ndarray, rounds: int = 200) -> np.ndarray:
     """The posterior probability of a good text for each pattern of votes.
 
-    ``patterns`` has a row for each combination of votes seen and ``weight`` the
-    number of texts with it. Each rule has one accuracy on good and one on bad
-    texts. On good texts it is held at one half or more, which fixes the meaning
-    of "good"; a rule may well miss most bad texts, as each looks for one fault.
+    ``votes`` has a row of zeros and ones for each combination seen and ``weight``
+    the number of texts with it. Texts are good or have one main fault, a kind for
+    each rule, which that rule finds more often than not; other rules may find it too.
     """
-    accepts, rejects = (patterns == 2).astype(float), (patterns == 1).astype(float)
-    prior, good, bad = 0.7, np.full(patterns.shape[1], 0.95), np.full(patterns.shape[1], 0.3)
-    posterior = np.full(len(patterns), prior)
+    votes, k = votes.astype(float), votes.shape[1]
+    own = np.diag_indices(k)
+    rate, low, high = np.full((k + 1, k), 0.1), np.full((k + 1, k), 0.001), np.full((k + 1, k), 0.999)
+    rate[0], high[0] = FALSE_ALARMS, FALSE_ALARMS
+    rate[1:][own], low[1:][own] = 0.9, 0.5
+    share = np.append(0.8, np.full(k, 0.2 / k))
     for _ in range(rounds):
-        for_good = np.log(prior) + accepts @ np.log(good) + rejects @ np.log1p(-good)
-        for_bad = np.log1p(-prior) + accepts @ np.log1p(-bad) + rejects @ np.log(bad)
-        posterior = 1 / (1 + np.exp(np.clip(for_bad - for_good, -500, 500)))
-        mine, other = weight * posterior, weight * (1 - posterior)
-        prior = np.clip((mine.sum() + 1) / (weight.sum() + 2), 0.05, 0.95)
-        good = np.clip((mine @ accepts + 9) / (mine @ (accepts + rejects) + 10), 0.5, 0.999)
-        bad = np.clip((other @ rejects + 3) / (other @ (accepts + rejects) + 10), 0.001, 0.999)
-    return posterior
+        fits = np.log(share) + votes @ np.log(rate).T + (1 - votes) @ np.log1p(-rate).T
+        posterior = np.exp(fits - fits.max(axis=1, keepdims=True))
+        posterior /= posterior.sum(axis=1, keepdims=True)
+        texts = (weight[:, None] * posterior).T
+        share = (texts.sum(axis=1) + 1) / (weight.sum() + k + 1)
+        rate = np.clip((texts @ votes + 0.1) / (texts.sum(axis=1)[:, None] + 1), low, high)
+    return posterior[:, 0]
 
 
 def judge(measured: DataFrame, taught: DataFrame | None = None) -> DataFrame:
     """Add ``base_failed``, ``good`` (the posterior probability) and ``kept`` to measured documents.
 
-    The votes of all documents are counted by pattern; there are at most 3 to the
+    The votes of all documents are counted by pattern; there are at most 2 to the
     power of the number of rules. They are counted in ``taught``, where that is
     given: the same documents measured without the columns to carry along. A text of under 50 words, or with over half of
     its words in repeated three-word runs, fails whatever the rules say.
     """
     votes = rules()
-    code = sum((v * 3**i for i, v in enumerate(votes.values())), F.lit(0))
+    code = sum((v.cast("int") * 2**i for i, v in enumerate(votes.values())), F.lit(0))
     seen = (taught or measured).select(code.alias("code")).groupBy("code").count().collect()
-    posterior = np.full(3 ** len(votes), 0.5)
+    posterior = np.full(2 ** len(votes), 0.5)
     if seen:
         codes = np.array([r["code"] for r in seen])
-        posterior[codes] = fit_rules(codes[:, None] // 3 ** np.arange(len(votes)) % 3, np.array([float(r["count"]) for r in seen]))
+        posterior[codes] = fit_rules(codes[:, None] >> np.arange(len(votes)) & 1, np.array([float(r["count"]) for r in seen]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     good = F.element_at(F.lit([float(p) for p in posterior]), code + 1)
     return measured.withColumns({"base_failed": failed, "good": good}).withColumn("kept", ~F.col("base_failed") & (F.col("good") >= 0.5))

@@ -2,16 +2,18 @@
 
 import collections
 import hashlib
+import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_class
 from paddock.llm.mixing import CLEAN_FIRST, fit_rates, label_domains, mix
 from paddock.llm.near_duplicates import near_duplicates
-from paddock.llm.quality_rules import judge, measure
+from paddock.llm.quality_rules import fit_rules, judge, measure
 from paddock.llm.repeated_passages import remove_repeated_passages
 from paddock.llm.text_classifier import quality_scores
 
@@ -126,6 +128,22 @@ def test_rule_counts_match_brute_force(docs):
         assert r.base_failed == (len(w) < 50 or 2 * len(again) > len(w)) and not (r.kept and r.base_failed)
 
 
+def test_votes_reject_a_common_fault_but_not_a_rare_alarm():
+    # Made-up votes of three rules: the first finds a fault of its own, the second and third find one together, the third also errs now and then.
+    votes = np.array([[0, 0, 0], [1, 0, 0], [0, 1, 1], [0, 0, 1]])
+    good = fit_rules(votes, np.array([9000.0, 600.0, 300.0, 20.0]))
+    assert good[0] > 0.95 and good[1] < 0.1 and good[2] < 0.1 and good[3] > 0.5
+    assert fit_rules(votes[:1], np.array([5.0]))[0] > 0.5
+
+
+def test_votes_agree_with_labels_that_they_never_saw(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    judged = judge(measure(spark.read.parquet(f"{folder}/documents.parquet"), keep=["doc_id"])).where("not base_failed").select("row.doc_id", "kept")
+    found = judged.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {r.quality: r.kept for r in found.collect()}
+    assert kept[0] <= 0.1 and kept[1] >= 0.99
+
+
 def test_classifier_and_mixing_on_labelled_texts(spark):
     rnd = random.Random(9)
     rows = [(i, " ".join(rnd.choice(["red", "blue", "green"] if i % 3 else ["###", "$$$", "green"]) for _ in range(60)), int(i % 3 > 0), 0) for i in range(300)]
