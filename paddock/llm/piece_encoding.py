@@ -92,8 +92,8 @@ def load_pieces(model_file: str) -> Pieces:
 def _match(p: Pieces, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join fingerprints to the table of beginnings: whether each is one, and its row."""
     at = p.slot[(key >> U(64 - _SLOTS)).astype(np.int64)]
-    for _ in range(3):
-        at = np.where(p.key[at] < key, np.minimum(at + 1, len(p.key) - 1), at)
+    while (before := (p.key[at] < key) & (at < len(p.key) - 1)).any():
+        at = at + before
     return p.key[at] == key, at
 
 

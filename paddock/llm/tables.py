@@ -15,6 +15,8 @@ from paddock.zones import new_run_root
 
 #: Bytes of text that a task works on at a time; a longer single text is worked on alone.
 PIECE_BYTES = 2 << 20
+#: The same where every text is worked on by itself, so that a larger batch has no use.
+TEXT_BYTES = 1 << 19
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -54,7 +56,7 @@ def map_texts(
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string(fields).fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in pieces(batches):
+        for b in pieces(batches, limit=TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([b.column("row"), *work(b.column("text"))], schema.names)
 
     return rows.mapInArrow(run, schema)
