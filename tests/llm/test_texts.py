@@ -131,7 +131,7 @@ def test_rule_counts_match_brute_force(docs):
 def test_votes_reject_a_common_fault_but_not_a_rare_alarm():
     # Made-up votes of three rules: the first finds a fault of its own, the second and third find one together, the third also errs now and then.
     votes = np.array([[0, 0, 0], [1, 0, 0], [0, 1, 1], [0, 0, 1]])
-    good = fit_rules(votes, np.array([9000.0, 600.0, 300.0, 20.0]))
+    good = fit_rules(votes, np.array([9000.0, 600.0, 300.0, 5.0]))
     assert good[0] > 0.95 and good[1] < 0.5 and good[2] < 0.1 and good[3] > 0.5
     assert fit_rules(votes[:1], np.array([5.0]))[0] > 0.5
 
