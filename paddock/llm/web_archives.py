@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import time
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,8 @@ REVISIT_BYTES = 100
 #: Compressed size from which on a task begins another archive.
 ARCHIVE_BYTES = 1 << 30
 CHUNK = 1 << 20
+#: What the WARC standard calls a revisit whose payload equals that of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -56,7 +59,7 @@ def _write(folder: str):
     """Write pages as archives that are one gzip stream each: ``archive``, ``records``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, count = None, 0
+        out, count, date = None, 0, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
         for b in pieces(batches, "payload"):
             for row in b.to_pylist():
                 if out is None:
@@ -64,7 +67,7 @@ def _write(folder: str):
                     out = _open(path, True)
                 payload, original = (row["payload"] or "").encode("utf-8", "surrogatepass"), row["refers_to"]
                 headers = {
-                    "WARC-Type": "response" if original is None else "revisit", "WARC-Record-ID": f"<urn:page:{row['id']}>", "WARC-Target-URI": row["url"],
+                    "WARC-Type": "response" if original is None else "revisit", "WARC-Date": date, "WARC-Profile": None if original is None else SAME_PAYLOAD, "WARC-Record-ID": f"<urn:page:{row['id']}>", "WARC-Target-URI": row["url"],
                     "WARC-Payload-Digest": f"sha256:{row['digest']}", "WARC-Payload-Length": len(payload),
                     "WARC-Refers-To": None if original is None else f"<urn:page:{original}>", "Content-Type": "application/http; msgtype=response",
                 }
