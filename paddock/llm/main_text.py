@@ -1,8 +1,8 @@
 """The main text of web pages, by a probabilistic model over the tree of their elements.
 
 Every block element and every run of text is a node that is either main text or
-not. A node's own look (tag, names in class and id, length, links) gives it a
-potential, and each parent and child share one, since main text mostly holds
+not. A node's own look (tag, names in class and id, length, links, share of the
+page's text) gives it a potential, and each parent and child share one, since main text mostly holds
 main text. Messages passed up and then down the tree add up all labellings
 exactly and give each node its marginal probability. Both kinds of potential are
 trained on labelled pages.
@@ -38,8 +38,14 @@ VOID = frozenset("area base basefont bgsound br col embed hr img input link meta
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPE = frozenset("html body ul ol dl table div section article main aside nav header footer form".split())
 
-#: Elements of running text; an element that directly holds over two of them looks like an article.
-PROSE = frozenset("<p> <h1> <h2> <h3> <blockquote> <pre>".split())
+#: Characters from which on a text, or what an element directly holds, looks longer.
+LENGTHS = (20, 40, 80, 160, 320)
+#: Parts of the page's unlinked text from which on an element looks like its holder.
+SHARES = (0.1, 0.2, 0.4, 0.6, 0.8)
+#: Elements that nearly always are what their parent is: running text and the parts of lists, tables and figures.
+PARTS = frozenset(
+    "<p> <h1> <h2> <h3> <h4> <h5> <h6> <blockquote> <pre> <li> <dt> <dd> <tr> <td> <th> <thead> <tbody> <tfoot> <caption> <figcaption>".split()
+)
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)"
@@ -61,7 +67,27 @@ class Node(NamedTuple):
 
 
 def _text_looks(text: str, linked: int) -> tuple[str, ...]:
-    return ("text", *(["linked"] if 2 * linked > len(text) else []), *(["rights"] if "©" in text else []))
+    long = (f"text of {n}" for n in LENGTHS if len(text) >= n)
+    return ("#text", *long, *(["#linked"] if 2 * linked > len(text) else []), *(["#rights"] if "©" in text else []))
+
+
+def _is_part(node: Node) -> bool:
+    return node.text is not None or node.looks[0] in PARTS
+
+
+def _with_holdings(nodes: list[Node]) -> list[Node]:
+    """Add to each element how much unlinked text it holds, directly or in ``PARTS``, in characters and as a share of the page's."""
+    held: Counter[int] = Counter()
+    holder: list[int] = []
+    for i, n in enumerate(nodes):
+        holder.append(holder[n.parent] if i and _is_part(n) else i)
+        if n.text and "#linked" not in n.looks:
+            held[holder[i]] += len(n.text)
+    total = held.total()
+    for i, size in held.items():
+        looks = [f"holds {n}" for n in LENGTHS if size >= n] + [f"share {x}" for x in SHARES if size >= x * total]
+        nodes[i] = nodes[i]._replace(looks=(*nodes[i].looks, *looks))
+    return nodes
 
 
 def parse(page: str) -> list[Node]:
@@ -113,29 +139,32 @@ def parse(page: str) -> list[Node]:
         more, up = token["more"] or "", stack[-1][1]
         names = {word for found in _NAMES.findall(more) for word in _WORD.findall(found.lower())} if "=" in more else ()
         label = _MAIN.search(more) if "data-main" in more else None
-        nodes.append(Node(up, (f"<{tag}>", *sorted(names)), None, int(label[1]) if label else nodes[up].main))
+        nodes.append(Node(up, (f"<{tag}>", f"<{tag}> in {nodes[up].looks[0]}", *sorted(names)), None, int(label[1]) if label else nodes[up].main))
         stack.append((tag, len(nodes) - 1))
     run.append(page[at:])
     close_run()
-    prose = Counter(n.parent for n in nodes if n.looks[0] in PROSE)
-    return [n._replace(looks=(*n.looks, "prose")) if prose[i] > 2 else n for i, n in enumerate(nodes)]
+    return _with_holdings(nodes)
+
+
+Pair = tuple[tuple[float, float], tuple[float, float]]
 
 
 class TreeModel(NamedTuple):
-    """``weight`` of each look in the log-odds of main text, and ``pair[parent][child]``, the shared potential."""
+    """``weight`` of each look in the log-odds of main text, and ``pair[parent][child]``, the shared potential: of texts and ``PARTS``, and of other elements."""
 
     weight: dict[str, float]
-    pair: tuple[tuple[float, float], tuple[float, float]]
+    part: Pair
+    other: Pair
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """The probability of each node to be main text, given the whole tree."""
-        (aa, ab), (ba, bb) = self.pair
-        own = []
+        pairs, own = [self.part if _is_part(n) else self.other for n in nodes], []
         for n in nodes:
             odds = math.exp(max(-30.0, min(30.0, sum(self.weight.get(x, 0.0) for x in n.looks))))
             own.append([1 / (1 + odds), odds / (1 + odds)])
         up = [(1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
+            (aa, ab), (ba, bb) = pairs[i]
             a, b = own[i]
             x, y = aa * a + ab * b, ba * a + bb * b
             up[i] = (x / (x + y), y / (x + y))
@@ -144,6 +173,7 @@ class TreeModel(NamedTuple):
             parent[0], parent[1] = a / (a + b), b / (a + b)
         belief = [own[0][1] / (own[0][0] + own[0][1])]
         for i in range(1, len(nodes)):
+            (aa, ab), (ba, bb) = pairs[i]
             above = belief[nodes[i].parent]
             a, b = (1 - above) / up[i][0], above / up[i][1]
             x, y = own[i][0] * (a * aa + b * ba), own[i][1] * (a * ab + b * bb)
@@ -154,23 +184,22 @@ class TreeModel(NamedTuple):
 def train(pages: Iterable[str], passes: int = 40, rate: float = 0.7) -> TreeModel:
     """Fit the model to labelled pages.
 
-    The parent-child potential is the share of each pair of labels among elements
-    other than running text, as those tell where main text begins and ends. The weights of
-    the looks climb the likelihood of whole trees: each step compares the labels
+    The parent-child potentials are the shares of each pair of labels, counted apart for
+    texts and ``PARTS``, which go with their parent, and for other elements, where
+    main text begins and ends. The weights of the looks climb the likelihood of whole trees: each step compares the labels
     with the marginals that the model gives at the time.
     """
     trees = [parse(page) for page in pages]
-    pairs = np.ones((2, 2))
+    pairs = np.ones((2, 2, 2))
     for tree in trees:
-        held = [n for n in tree[1:] if n.text is None and n.looks[0] not in PROSE]
-        np.add.at(pairs, ([tree[n.parent].main for n in held], [n.main for n in held]), 1)
-    (aa, ab), (ba, bb) = (pairs / pairs.sum(axis=1, keepdims=True)).tolist()
+        np.add.at(pairs, ([int(_is_part(n)) for n in tree[1:]], [tree[n.parent].main for n in tree[1:]], [n.main for n in tree[1:]]), 1)
+    other, part = (pairs / pairs.sum(axis=2, keepdims=True)).tolist()
     looks = {x: i for i, x in enumerate(sorted({x for tree in trees for n in tree for x in n.looks}))}
     nodes = [n for tree in trees for n in tree]
     node = np.repeat(np.arange(len(nodes)), [len(n.looks) for n in nodes])
     look = np.array([looks[x] for n in nodes for x in n.looks])
     label, weight, seen = np.array([n.main for n in nodes]), np.zeros(len(looks)), np.full(len(looks), 1e-9)
-    model = TreeModel({}, ((aa, ab), (ba, bb)))
+    model = TreeModel({}, part, other)
     for _ in range(passes):
         wrong = label - np.array([p for tree in trees for p in model.marginals(tree)])
         slope = np.bincount(look, weights=wrong[node], minlength=len(looks)) - 0.1 * weight

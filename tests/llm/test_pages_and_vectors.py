@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 from paddock.llm import similar_vectors as V
 from paddock.llm.components import components
 from paddock.llm.labelled_pages import labelled_pages
-from paddock.llm.main_text import extract_main_text, main_text, train
+from paddock.llm.main_text import PARTS, extract_main_text, main_text, parse, train
 from paddock.llm.piece_encoding import decode, encode, encode_documents, load_pieces
 from paddock.llm.url_filter import LETTERS, SMOOTHING, filter_urls
 from paddock.llm.web_archives import archive_and_read
@@ -34,8 +35,48 @@ def test_archives_round_trip(spark):
     assert archive_and_read(spark.createDataFrame([], "page_id LONG, url STRING, html STRING")).count() == 0
 
 
-def test_main_text_of_odd_pages():
-    model = train(labelled_pages())
+@pytest.fixture(scope="module")
+def model():
+    return train(labelled_pages())
+
+
+NAV, RIGHTS = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>", "<footer>&copy; The Harbour Post. All rights reserved.</footer>"
+RELATED = "<div class='related'><h3>Related</h3><ul><li><a href=/a>Storm damages pier</a></li></ul></div>"
+COMMENTS = "<section id='comments'><h3>Comments</h3><div class='comment'><p>Finally, I have been waiting for years for that wall to be mended!</p></div></section>"
+TITLE = "Harbour wall to be repaired"
+STORY = [
+    "The council voted on Tuesday to repair the old harbour wall before the winter storms arrive.",
+    "Work begins in May and will cost about two million, most of it paid by the region.", "So.",
+]
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 30])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{nav}{story}{rights}", "{nav}{story}{related}{comments}{rights}", "{nav}<section>{story}</section>{comments}{rights}",
+        "{nav}<article>{story}{related}{comments}</article>{rights}", "{nav}<div><div>{story}{related}</div><div class='sidebar'><p>Ten walks.</p></div></div>{rights}",
+        "<header><h1>The Harbour Post</h1><p>News since 1921</p></header>{nav}<main>{story}</main>{comments}{rights}",
+    ],
+)
+def test_main_text_of_layouts(model, layout, length):
+    story = (STORY * 10)[:length]
+    page = layout.format(nav=NAV, rights=RIGHTS, related=RELATED, comments=COMMENTS, story=f"<h1>{TITLE}</h1>" + "".join(f"<p>{x}</p>" for x in story))
+    assert main_text(f"<html><head><title>T</title></head><body>{page}</body></html>", model).split("\n") == [TITLE, *story]
+
+
+def test_marginals_match_all_labellings(model):
+    nodes = parse(f"<body>{NAV}<div>{STORY[0]}</div></body>")
+    total, main = 0.0, np.zeros(len(nodes))
+    for labels in itertools.product((0, 1), repeat=len(nodes)):
+        weight = math.exp(sum(model.weight.get(x, 0.0) for n, k in zip(nodes, labels, strict=True) if k for x in n.looks))
+        for n, k in zip(nodes[1:], labels[1:], strict=True):
+            weight *= (model.part if n.text or n.looks[0] in PARTS else model.other)[labels[n.parent]][k]
+        total, main = total + weight, main + weight * np.array(labels)
+    assert model.marginals(nodes) == pytest.approx(main / total, abs=1e-9)
+
+
+def test_main_text_of_odd_pages(model):
     page = (
         "<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><article><h1>Head &amp; line</h1><p>One\n two<br>three"
         "<p><b>Four<p>&#233;nd</article><script>var t='<p>x</p>'</script><footer>&copy; us</footer>"
@@ -56,9 +97,9 @@ def test_main_text_of_odd_pages():
         "<head></head><body><button>",
     ],
 )
-def test_main_text_after_silent_elements_without_end(start):
+def test_main_text_after_silent_elements_without_end(model, start):
     page = f"<html>{start}<article><h1>Head</h1><p>One two three.</p><p>Four five.</p></article><svg><text>no</text></svg></body></html>"
-    assert main_text(page, train(labelled_pages())) == "Head\nOne two three.\nFour five."
+    assert main_text(page, model) == "Head\nOne two three.\nFour five."
 
 
 def test_main_text_keeps_every_page(spark):
