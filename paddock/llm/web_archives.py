@@ -12,19 +12,22 @@ what a lost or repeated task leaves behind is never read.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import io
 import json
+import re
 import time
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import pieces, stored
@@ -37,7 +40,14 @@ ARCHIVE_BYTES = 1 << 30
 CHUNK = 1 << 20
 #: What the WARC standard calls a revisit whose payload equals that of an earlier record.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: What is read of each record.
+_FIELDS = [
+    *((name, "string", pa.string()) for name in ("record_id", "record_type", "url", "date", "refers_to")),
+    ("payload", "binary", pa.binary()), ("payload_digest", "string", pa.string()), ("payload_bytes", "long", pa.int64()),
+]
+_FOLDED = re.compile(r"\r\n[ \t]+")
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
 def _open(path: str, write: bool = False) -> BinaryIO:
@@ -50,9 +60,9 @@ def _open(path: str, write: bool = False) -> BinaryIO:
 
 
 def record(headers: dict[str, object], block: bytes) -> bytes:
-    """One WARC record. Header values are percent-encoded where a line break or another control character would end them."""
-    lines = [f"{k}: {quote(str(v), safe=''.join(map(chr, range(0x20, 0x7F))).replace('%', ''))}" for k, v in headers.items() if v is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode("ascii") + block + b"\r\n\r\n"
+    """One WARC record. Header values are written as they are, in UTF-8; only control characters, which could end a header, are percent-encoded."""
+    lines = [f"{k}: {_CONTROL.sub(lambda c: quote(c[0]), str(v))}" for k, v in headers.items() if v is not None]
+    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode("utf-8", "surrogatepass") + block + b"\r\n\r\n"
 
 
 def _write(folder: str):
@@ -68,10 +78,10 @@ def _write(folder: str):
                 payload, original = (row["payload"] or "").encode("utf-8", "surrogatepass"), row["refers_to"]
                 headers = {
                     "WARC-Type": "response" if original is None else "revisit", "WARC-Date": date, "WARC-Profile": None if original is None else SAME_PAYLOAD, "WARC-Record-ID": f"<urn:page:{row['id']}>", "WARC-Target-URI": row["url"],
-                    "WARC-Payload-Digest": f"sha256:{row['digest']}", "WARC-Payload-Length": len(payload),
+                    "WARC-Payload-Digest": f"sha256:{row['digest']}",
                     "WARC-Refers-To": None if original is None else f"<urn:page:{original}>", "Content-Type": "application/http; msgtype=response",
                 }
-                out.write(packer.compress(record(headers, _HTTP + (payload if original is None else b""))))
+                out.write(packer.compress(record(headers, _HTTP % len(payload) + (payload if original is None else b""))))
                 count += 1
             if out and out.tell() > ARCHIVE_BYTES:
                 yield _closed(out, packer, path, count)
@@ -114,8 +124,13 @@ def split_records(content: Iterable[bytes]) -> Iterator[tuple[dict[str, str], by
             held.extend(piece)
         return True
 
-    while fill(lambda: held.strip(b"\r\n") != b""):
-        del held[: len(held) - len(held.lstrip(b"\r\n"))]
+    while True:
+        while held[:1] in (b"\r", b"\n"):
+            del held[:1]
+        if not held:
+            if not fill(lambda: held):
+                return
+            continue
         if not fill(lambda: b"\r\n\r\n" in held):
             raise EOFError("an archive ends within the headers of a record")
         head = held.index(b"\r\n\r\n") + 4
@@ -128,8 +143,9 @@ def split_records(content: Iterable[bytes]) -> Iterator[tuple[dict[str, str], by
 
 
 def parse_headers(head: bytes) -> dict[str, str]:
-    lines = head.decode("utf-8").split("\r\n")[1:]
-    return {k.strip().lower(): unquote(v.strip()) for k, _, v in (line.partition(":") for line in lines if line)}
+    """The named values below the first line, by lower-case name; a line that begins with a blank continues the one before."""
+    lines = _FOLDED.sub(" ", head.decode("utf-8", "surrogateescape")).split("\r\n")[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines if line)}
 
 
 def normalise_archive(source: str, target: str) -> int:
@@ -157,49 +173,70 @@ def normalise(archives: DataFrame) -> DataFrame:
     return archives.select("archive").mapInArrow(run, "archive string, records long")
 
 
-def read_record(stream: BinaryIO, offset: int, length: int) -> tuple[dict[str, str], bytes]:
-    """Headers and payload of the record at an offset that the index gives."""
+def read_record(stream: BinaryIO, offset: int, length: int) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """Headers, HTTP headers and payload of the record at an offset that the index gives. Without an HTTP message the whole block is the payload."""
     stream.seek(offset)
-    headers, whole = next(split_records([gzip.decompress(stream.read(length))]))
-    block = whole[whole.index(b"\r\n\r\n") + 4 : -4]
-    return headers, block[block.index(b"\r\n\r\n") + 4 :]
+    whole = gzip.decompress(stream.read(length))
+    head = whole.index(b"\r\n\r\n") + 4
+    headers = parse_headers(whole[:head])
+    block = whole[head : head + int(headers["content-length"])]
+    if not block.startswith(b"HTTP/"):
+        return headers, {}, block
+    http, _, payload = block.partition(b"\r\n\r\n")
+    return headers, parse_headers(http), payload
+
+
+def digest_matches(named: str, payload: bytes) -> bool:
+    """Whether a payload has the digest that its record names, in hexadecimal or base 32; digests of unknown kinds count as right."""
+    kind, _, value = named.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, payload)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of normalised archives, found through their indexes; a payload is checked against its digest."""
+    """Every record of normalised archives, whoever wrote them, found through their indexes.
+
+    Returns ``record_id``, ``record_type``, ``url``, ``date``, ``refers_to`` (the
+    record that a revisit names), ``payload`` as bytes (of a revisit: none),
+    ``payload_digest`` as the record names it, and ``payload_bytes``, the length of
+    the whole payload: of a revisit, what its HTTP headers say. A record without a
+    header has null there. A payload that differs from its digest is an error,
+    unless the message was stored in chunks or compressed, as writers digest those
+    in different ways.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for path in b.column("archive").to_pylist():
-                rows = []
+                rows, size = [], 0
                 with _open(path) as stream, _open(f"{path}.idx") as index:
-                    for line in index.read().splitlines():
+                    for line in io.BufferedReader(index):
                         entry = json.loads(line)
-                        headers, payload = read_record(stream, entry["offset"], entry["length"])
-                        digest = hashlib.sha256(payload).hexdigest()
-                        named = headers["warc-payload-digest"].removeprefix("sha256:")
-                        if headers["warc-type"] == "response" and digest != named:
-                            raise ValueError(f"payload of {headers['warc-record-id']} in {path} doesn't match its digest")
-                        rows.append((_page(headers["warc-record-id"]), int(headers["warc-payload-length"]), named, headers["warc-type"], _page(headers.get("warc-refers-to"))))
-                        if len(rows) == 10_000:
+                        headers, http, payload = read_record(stream, entry["offset"], entry["length"])
+                        kind, named = headers.get("warc-type"), headers.get("warc-payload-digest")
+                        plain = not {"transfer-encoding", "content-encoding"} & http.keys()
+                        if kind == "response" and named and plain and not digest_matches(named, payload):
+                            raise ValueError(f"payload of {headers.get('warc-record-id')} in {path} doesn't match its digest")
+                        length = http.get("content-length", "") if kind == "revisit" else str(len(payload))
+                        rows.append((
+                            headers.get("warc-record-id"), kind, headers.get("warc-target-uri"), headers.get("warc-date"), headers.get("warc-refers-to"),
+                            None if kind == "revisit" else payload, named, int(length) if length.isdecimal() else None,
+                        ))
+                        size += len(payload) + 500
+                        if size > CHUNK:
                             yield _batch(rows)
-                            rows = []
+                            rows, size = [], 0
                 yield _batch(rows)
 
-    return archives.select("archive").mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
-
-
-def _page(name: str | None) -> int | None:
-    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number not in ("", "None") else None
+    return archives.select("archive").mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind, _ in _FIELDS))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
-    columns = zip(*rows, strict=True) if rows else [()] * 5
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    )
+    columns = zip(*rows, strict=True) if rows else [()] * len(_FIELDS)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, _, t) in zip(columns, _FIELDS, strict=True)], [name for name, _, _ in _FIELDS])
 
 
 def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -218,8 +255,19 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     return stored(known.select("id", "url", "payload", "digest", "refers_to").mapInArrow(_write(folder), "archive string, records long"), "archives")
 
 
+def _page(name: str) -> Column:
+    return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+
 def archive_and_read(pages: DataFrame) -> DataFrame:
-    """Write pages to archives in the shared work folder, normalise those, and read every record back."""
+    """Write pages to archives in the shared work folder, normalise those, and read every record back.
+
+    Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (SHA-256) of the
+    full payload, ``record_type`` and ``refers_to``, the page whose record a
+    revisit refers to.
+    """
     archives = archive_pages(pages, new_run_root(pages.sparkSession, "warc"))
     each = archives.repartition(max(1, archives.count()), "archive")
-    return read_archives(stored(normalise(each), "normalised"))
+    return read_archives(stored(normalise(each), "normalised")).select(
+        _page("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", _page("refers_to").alias("refers_to")
+    )

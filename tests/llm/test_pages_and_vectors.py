@@ -1,11 +1,14 @@
 """Operators on pages, addresses, vectors and pieces. All pages and addresses are made up for the tests."""
 
+import base64
 import collections
+import gzip
 import hashlib
 import itertools
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from paddock.llm.labelled_pages import labelled_pages
 from paddock.llm.main_text import PARTS, extract_main_text, main_text, parse, train
 from paddock.llm.piece_encoding import decode, encode, encode_documents, load_pieces
 from paddock.llm.url_filter import LETTERS, SMOOTHING, filter_urls
-from paddock.llm.web_archives import archive_and_read
+from paddock.llm.web_archives import archive_and_read, archive_pages, normalise, read_archives, record, split_records
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +38,40 @@ def test_archives_round_trip(spark):
     assert archive_and_read(spark.createDataFrame([], "page_id LONG, url STRING, html STRING")).count() == 0
 
 
+def test_archive_of_another_writer(spark, tmp_path):
+    """A record without HTTP message, folded headers, a base 32 digest, bare line ends between records; all made up for the test."""
+    page = b"<p>\r\n\r\n</p>"
+    sha1 = base64.b32encode(hashlib.sha1(page).digest()).decode()
+    http = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\n" + page
+    content = (
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 5\r\n\r\na: b\n\r\n\r\n"
+        + f"WARC/1.0\r\nWARC-Type:response\r\nwarc-target-uri: http://a.org/b%20c?d=%2525\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:{sha1}\r\n".encode()
+        + f"X-Note: two\r\n  lines\r\nContent-Length: {len(http)}\r\n\r\n".encode() + http + b"\r\n\r\n\r\n"
+    )
+    path = str(tmp_path / "other.warc.gz")
+    with open(path, "wb") as out:
+        out.write(gzip.compress(content[:90]) + gzip.compress(content[90:]))
+    got = read_archives(normalise(spark.createDataFrame([(path,)], "archive STRING"))).collect()
+    assert [(r.record_type, r.record_id, r.url, bytes(r.payload), r.payload_bytes) for r in got] == [
+        ("warcinfo", None, None, b"a: b\n", 5), ("response", "<urn:uuid:1>", "http://a.org/b%20c?d=%2525", page, len(page)),
+    ]
+
+
+def test_archives_keep_addresses(spark, scratch):
+    urls = ["http://a.org/b%20c", "http://é.org/ü?x=%25", "http://a/\r\nb", None]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id LONG, url STRING, html STRING")
+    got = {r.record_id: r for r in read_archives(normalise(archive_pages(pages, scratch))).collect()}
+    assert [got[f"<urn:page:{i}>"].url for i in range(4)] == [*urls[:2], "http://a/%0D%0Ab", None]
+    assert all(r.date for r in got.values())
+
+
+def test_small_records_are_split_in_one_pass():
+    one = record({"WARC-Type": "resource"}, b"x" * 50)
+    began = time.process_time()
+    assert sum(1 for _ in split_records([one * 10_000] * 4)) == 40_000
+    assert time.process_time() - began < 10
+
+
 @pytest.fixture(scope="module")
 def model():
     return train(labelled_pages())
