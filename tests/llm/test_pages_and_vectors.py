@@ -186,7 +186,8 @@ def test_spelling_counts_every_context(spark):
 
 
 def test_similar_vectors_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(V, "TILE", 60)
+    monkeypatch.setattr(V, "TILE", 20)
+    monkeypatch.setattr(V, "BLOCK_BYTES", 60 * 16 * 4)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
     x = np.concatenate([base[rng.integers(0, 40, 200)] + rng.normal(size=(200, 16)) * 0.35, base[:9], base[:9], 2 * base[:3]]).astype(np.float32)
@@ -203,6 +204,14 @@ def test_similar_vectors_match_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_cosines_at_the_threshold(spark):
+    """Cosines of exactly 0.6, and one just below it, in vectors whose numbers differ much in size."""
+    rows = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [-0.0, 1.0]), (4, [0.6 - 1e-14, -0.8])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in V.similar_vectors(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>"), 0.6).collect()}
+    assert got == {1: (1, 1), 2: (2, 1), 3: (1, 1), 4: (0, 4)}
+    assert V.similar_vectors(spark.createDataFrame([], "vec_id LONG, embedding ARRAY<DOUBLE>")).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     rnd = random.Random(1)
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
