@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.llm import collocations as C
 from paddock.llm.chat_format import final_messages, format_chats, formatted, read_turns, trained_texts
 from paddock.llm.collocations import collocations
 from paddock.llm.periodic_runs import collapse_runs
@@ -117,3 +120,21 @@ def test_chats_are_read_back_exactly(spark):
     plan = made._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert format_chats(final_messages(spark.createDataFrame([], EVENTS))).collect() == []
+
+
+def test_neighbouring_words_are_counted_in_blocks():
+    """A table of rare pairs is as long as the texts, so they travel by bucket; equal pairs of several blocks add up."""
+    words = [f"w{i}" for i in range(20_000)]
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(words), " ".join(words[:3])], "lang": ["en", "en"]})
+    blocks = list(C._count_pairs(lambda ids: np.ones(len(ids), bool))([texts])) * 2
+    assert all(b.num_rows <= C.BUCKETS for b in blocks)
+    rows = pa.Table.from_batches(blocks).sort_by("bucket").to_batches()
+    counts = [n for b in C._add_blocks(1)(rows) for n in b.column("n").to_pylist()]
+    assert sorted(counts) == [2] * 19_997 + [4] * 2
+    assert sum(b.num_rows for b in C._add_blocks(3)(rows)) == 2
+
+
+def test_different_pairs_of_one_id_stay_apart():
+    ids, left = np.array([7, 7, 7, 5], np.uint64), np.array([1, 2, 1, 9], np.uint64)
+    found = C._sums(ids, left, np.array([10, 20, 30, 40]))
+    assert [x.tolist() for x in found] == [[5, 7, 7], [9, 1, 2], [40, 40, 20]]
