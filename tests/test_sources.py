@@ -133,3 +133,17 @@ def test_hot_partition_value_is_spread_over_several_files(spark, scratch):
     files = back.select(F.col("season"), F.col("_metadata.file_path").alias("f")).distinct()
     per_season = {r.season: r.n for r in files.groupBy("season").agg(F.count("*").alias("n")).collect()}
     assert per_season[2020] >= 2
+
+
+def test_many_partition_folders_are_listed_by_few_tasks(spark, scratch):
+    sc, target, cores = spark.sparkContext, f"{scratch}/many", spark.sparkContext.defaultParallelism
+    K.write_partitioned(spark.range(5 * cores + 40).selectExpr("id AS v", "id AS k"), target, ["k"])
+    sc.setJobGroup(target, "listing")
+    try:
+        back = R.scan_partitioned(spark, target)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(target) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * cores
+    assert back.where("v = k").count() == 5 * cores + 40
