@@ -38,6 +38,17 @@ def test_two_drivers_who_met_once(spark):
     assert driver_strength(spark.createDataFrame([], OFFICIAL)).collect() == []
 
 
+def test_strengths_are_not_sent_through_the_driver_process(spark):
+    key = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1b")  # any broadcast fails
+    try:
+        found = driver_strength(spark.createDataFrame([(1, 1, 1, 9.0), (1, 2, 2, 6.0)], OFFICIAL)).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert {r.driver_id: (r.wins, r.losses) for r in found} == {1: (1, 0), 2: (0, 1)}
+
+
 def test_strengths_account_for_all_results(spark, data_dir):
     rows = [(r.race_id, r.driver_id, r.position) for r in J._official(spark, os.path.join(data_dir, "sf0.001")).collect() if r.race_id is not None and r.position is not None]
     found = {r.driver_id: r for r in J.driver_strength(spark, os.path.join(data_dir, "sf0.001")).collect()}
