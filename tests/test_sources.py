@@ -65,6 +65,47 @@ def test_multiline_document_gives_one_row_per_element(spark, tmp_path):
     assert sorted(r.a for r in R.scan_json_multiline(spark, f, SMALL).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_document_with_a_line_for_each_object_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up rows: brackets, quotes and commas inside texts, a nested object and a value of the wrong type.
+    texts = ["], [", '"},{"', "\\", "é, ", "{"]
+    rows = [{"a": i, "b": texts[i % 5], "c": "no number" if i == 3 else i / 2, "d": {"x": i}} for i in range(5000)]
+    lines = [json.dumps(r) for r in rows]
+    layouts = {"before": "[\n" + "\n,".join(lines) + "\n]\n", "after": "[" + ",\n".join(lines) + "]"}
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "32k")
+    try:
+        for name, document in layouts.items():
+            back = R.scan_json_multiline(spark, _write(tmp_path / f"{name}.json", document), SMALL)
+            assert back.rdd.getNumPartitions() > 4
+            assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(r["a"], r["b"], None if r["a"] == 3 else r["c"]) for r in rows]
+    finally:
+        spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize(
+    "document",
+    [
+        '[\n{"a": 1,\n"b": "x"\n}, {\n"a": 2}]',
+        '[{"a": 1}, {"a": 2}]',
+        '[\n{"a": 1, "d": [\n{"a": 5},\n{"a": 6}\n]},\n{"a": 2}\n]',
+        '{"a": 1}\n{"a": 2}',
+        '[\n{"a": 1}\n{"a": 2}\n]',  # a missing comma, made up for the test
+        '[\n{"a": 1},\n{"a": 2}',  # a document cut off, made up for the test
+        '[\n{"a": 1},\n{"a": \n]',  # a broken element, made up for the test
+        '[\n{"a": 1},\nnull,\n{"a": 2}\n]',
+        "[\n]",
+        "[]",
+        "",
+        '\n\n[\n\n{"a": 1}\n\n,\n{}\n]\n\n',
+    ],
+)
+def test_every_layout_of_a_document_gives_the_rows_of_the_plain_reader(spark, tmp_path, document):
+    f = _write(tmp_path / "doc.json", document)
+    read = lambda df: sorted(map(repr, df.collect()))
+    assert read(R.scan_json_multiline(spark, f, SMALL)) == read(spark.read.json(f, schema=SMALL, multiLine=True))
+
+
 def test_json_folder_of_documents(spark, tmp_path):
     for n in range(3):
         _write(tmp_path / "q" / f"sub{n}" / "doc.json", json.dumps([{"a": n, "b": "x", "c": 1.0}, {"a": 10 + n}]))
