@@ -4,14 +4,15 @@ import subprocess
 import sys
 
 SCRIPT = """
-import resource, sys
+import sys
 import pyarrow as pa
 sys.path.insert(0, {root!r})
 from paddock.llm.text_classifier import indicators
 texts = pa.array([" ".join("w%d" % (i * j % 977) for j in range(20)) for i in range(10_000)])
 text, feature = indicators(texts)
 assert len(set(text.tolist())) == 10_000
-print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)
+# getrusage would also count the peak of the process that started this one.
+print(next(int(line.split()[1]) for line in open("/proc/self/status") if line.startswith("VmHWM")) // 1024)
 """
 
 
