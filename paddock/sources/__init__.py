@@ -11,6 +11,7 @@ from paddock.sources.readers import (
     scan_json_folder,
     scan_json_multiline,
     scan_json_nested,
+    scan_all_partitions,
     scan_parquet,
     scan_partitioned,
     scan_snapshot,
@@ -31,6 +32,7 @@ __all__ = [
     "scan_json_folder",
     "scan_json_multiline",
     "scan_json_nested",
+    "scan_all_partitions",
     "scan_parquet",
     "scan_partitioned",
     "scan_snapshot",

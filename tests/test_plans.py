@@ -9,6 +9,7 @@ import paddock.jobs as J
 from paddock.plans import ingest as I
 from paddock.plans import reports as RP
 from paddock.plans.race_results import RaceTables, race_results
+from paddock.zones import Zones
 
 from test_ingest import write_raw_zone
 
@@ -74,6 +75,17 @@ def test_top_three_stops_are_trimmed_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_loaded_results_take_the_race_from_the_file_path(spark, tmp_path):
+    """Discovering a partition for each race takes a time that grows with the square of their number."""
+    zones = Zones.under(str(tmp_path))
+    # Made-up results.
+    spark.range(6).selectExpr("id AS resultId", "id % 3 AS raceId").write.json(zones.raw_path("results.json"))
+    loaded = I.ingest_results(spark, zones)
+    scan = next(line for line in plan_text(loaded).splitlines() if "FileScan parquet" in line)
+    assert "result_id#" in scan and "race_id#" not in scan
+    assert sorted((r.result_id, r.race_id) for r in loaded.collect()) == [(n, n % 3) for n in range(6)]
+
+
 def test_race_filter_prunes_result_partitions_at_run_time(spark, tmp_path):
     from paddock.plans import datasets as D
 

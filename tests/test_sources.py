@@ -188,3 +188,15 @@ def test_many_partition_folders_are_listed_by_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(target) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(s.numTasks for s in stages) <= 4 * cores
     assert back.where("v = k").count() == 5 * cores + 40
+
+
+def test_all_partitions_are_read_without_discovering_them(spark, tmp_path):
+    rows = spark.sql("SELECT id AS v, nullif(id % 5, 0) * IF(id % 2 = 0, 1, -1) AS k FROM range(40)")
+    for target in (f"{tmp_path}/rows", f"{tmp_path}/k=7/rows"):
+        K.write_partitioned(rows, target, ["k"])
+        back = R.scan_all_partitions(spark, target, rows.schema, ["k"])
+        assert back.dtypes == rows.dtypes
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+        # A filter on the key leaves other files unread, such as this one made up for the test.
+        _write(tmp_path / target / "k=1" / "other.parquet", "not Parquet")
+        assert R.scan_all_partitions(spark, target, rows.schema, ["k"]).where("k = 3").count() == 4
